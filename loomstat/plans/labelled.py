@@ -31,7 +31,7 @@ COMPLETE_SQL = ("row_id IS NOT NULL AND columna1 IS NOT NULL AND lower(CAST(colu
                 "AND columna78 IS NOT NULL AND clase IS NOT NULL")
 
 # Key hash of a purpose, seed 0 and row_id: first 8 hex digits of the MD5, unsigned.
-def _hash_sql(purpose: str) -> str:
+def hash_sql(purpose: str) -> str:
     return f"CAST(('0x' || substr(md5('{purpose}:0:' || CAST(row_id AS VARCHAR)), 1, 8)) AS BIGINT)"
 
 
@@ -89,7 +89,7 @@ def keyed_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 SAMPLE_ROWS_SQL = (f"SELECT {COLUMNS} FROM labelled_rows "
-                   f"WHERE {_hash_sql('sample')} < CAST(0.1 * 4294967296 AS BIGINT)")
+                   f"WHERE {hash_sql('sample')} < CAST(0.1 * 4294967296 AS BIGINT)")
 
 
 def first_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -129,7 +129,7 @@ UNDERSAMPLE_SQL = f"""
 WITH c AS (SELECT * FROM labelled_rows WHERE {COMPLETE_SQL} AND clase IN (0, 1)),
      n AS (SELECT count(*) FILTER (WHERE clase = 0) AS n0, count(*) FILTER (WHERE clase = 1) AS n1 FROM c),
      major AS (SELECT CASE WHEN n0 > n1 THEN 0 WHEN n1 > n0 THEN 1 END AS cls, least(n0, n1) AS m FROM n),
-     ranked AS (SELECT c.*, row_number() OVER (ORDER BY {_hash_sql('balance')}, row_id) AS r
+     ranked AS (SELECT c.*, row_number() OVER (ORDER BY {hash_sql('balance')}, row_id) AS r
                 FROM c, major WHERE c.clase = major.cls)
 SELECT {COLUMNS} FROM c, major WHERE major.cls IS NULL OR c.clase <> major.cls
 UNION ALL
@@ -148,7 +148,7 @@ def split_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 TRAIN_TEST_SPLIT_SQL = f"""
 SELECT row_id, clase,
-       CASE WHEN {_hash_sql('split')} < CAST(0.8 * 4294967296 AS BIGINT) THEN 'train' ELSE 'test' END AS side
+       CASE WHEN {hash_sql('split')} < CAST(0.8 * 4294967296 AS BIGINT) THEN 'train' ELSE 'test' END AS side
 FROM ({UNDERSAMPLE_SQL}) b
 """
 
@@ -304,7 +304,7 @@ def unseen_test_values(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 UNSEEN_CATEGORIES_SQL = f"""
-WITH s AS (SELECT b.*, CASE WHEN {_hash_sql('split')} < CAST(0.8 * 4294967296 AS BIGINT)
+WITH s AS (SELECT b.*, CASE WHEN {hash_sql('split')} < CAST(0.8 * 4294967296 AS BIGINT)
                             THEN 'train' ELSE 'test' END AS side
            FROM ({UNDERSAMPLE_SQL}) b),
      tr AS (SELECT * FROM s WHERE side = 'train'),

@@ -110,7 +110,7 @@ def test_rule_table_episodes_cover_instance_down(spark, sf01):
 
 
 def test_snapshot_states(spark, sf01):
-    out = P.down_alert_snapshot(spark, sf01, at="2025-06-12 12:00:00+00:00").collect()
+    out = P.down_alert_snapshot(spark, sf01, at="2025-06-15 22:00:00+00:00").collect()
     assert out and {r.state for r in out} <= {"inactive", "pending", "firing"}
     assert all((r.since is None) == (r.state == "inactive") for r in out)
 

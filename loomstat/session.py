@@ -1,13 +1,17 @@
-"""Session-level helpers: where jobs keep checkpoints and written tables."""
+"""Session-level helpers: where jobs keep checkpoints and written tables, and
+shipping this package to Python workers."""
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
+_SHIPPED: set[str] = set()
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -24,7 +28,6 @@ def checkpoint_root(spark: SparkSession) -> str:
         raise RuntimeError(f"{CHECKPOINT_KEY} must name a shared folder on a cluster")
     root = tempfile.mkdtemp(prefix="loomstat-")
     spark.conf.set(CHECKPOINT_KEY, root)
-    spark.sparkContext.setCheckpointDir(root)
     return root
 
 
@@ -33,9 +36,24 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/loomstat/{job}-{uuid.uuid4().hex[:12]}"
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make ``DataFrame.checkpoint()`` usable and return its folder."""
-    root = checkpoint_root(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
-    return root
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers of the session.
+
+    Jobs with Python functions (image codecs, the stateful alert stream)
+    call this once; the package is zipped on the driver and handed to
+    ``addPyFile``, which copies it to every executor.
+    """
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    package = os.path.dirname(os.path.abspath(__file__))
+    fd, archive = tempfile.mkstemp(prefix="loomstat-", suffix=".zip")
+    os.close(fd)
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(package):
+            for name in files:
+                if name.endswith(".py"):
+                    path = os.path.join(folder, name)
+                    zf.write(path, os.path.relpath(path, os.path.dirname(package)))
+    spark.sparkContext.addPyFile(archive)
+    _SHIPPED.add(app)

@@ -26,6 +26,9 @@ from loomstat.operators import features as feat
 from loomstat.operators import sampling
 
 
+ROWS_PER_PARTITION = 20_000
+
+
 @dataclass(frozen=True)
 class Preset:
     name: str
@@ -77,10 +80,15 @@ class Prepared:
     def side(self, name: str) -> DataFrame:
         return self.data.where(F.col("side") == name)
 
+    _training: DataFrame | None = None
+
     def training(self) -> DataFrame:
-        # fixed partitioning and order make bootstrap samples repeatable
-        return (self.side("train").repartition(self.partitions, self.key)
-                .sortWithinPartitions(self.key))
+        """The training side in a fixed partitioning and order, which makes
+        bootstrap samples repeatable; persisted once for all presets."""
+        if self._training is None:
+            self._training = (self.side("train").repartition(self.partitions, self.key)
+                              .sortWithinPartitions(self.key).persist(StorageLevel.MEMORY_AND_DISK))
+        return self._training
 
     def featurise(self, rows: DataFrame) -> DataFrame:
         hot, _ = feat.one_hot(self.codes.transform(rows), self.codes)
@@ -88,6 +96,8 @@ class Prepared:
         return self.slot_model.transform(vec)
 
     def release(self) -> None:
+        if self._training is not None:
+            self._training.unpersist()
         self.data.unpersist()
 
 
@@ -119,9 +129,13 @@ def prepare(rows: DataFrame, key: str, feature_cols: Sequence[str] = feat.FEATUR
     data = data.select(key, label, "side", "features", "indexed_features", "indexed_label",
                        F.col(label).cast("double").alias("label_value"))
     data = data.persist(StorageLevel.MEMORY_AND_DISK)
-    data.count()
+    n_rows = data.count()
     base.unpersist()
-    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # about ROWS_PER_PARTITION training rows per partition, at most the
+    # configured shuffle parallelism: each solver iteration is one job over
+    # these partitions, so tiny inputs should not pay for hundreds of tasks
+    parts = partitions or max(1, min(int(spark.conf.get("spark.sql.shuffle.partitions")),
+                                     -(-n_rows // ROWS_PER_PARTITION)))
     return Prepared(data, codes, slot_model, label_model, key, label, parts)
 
 

@@ -13,10 +13,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
-def spread(df: DataFrame, key: str | None = None, factor: int = 2) -> DataFrame:
+def spread(df: DataFrame, *keys: str, factor: int = 2) -> DataFrame:
     """``df`` with at least ``factor`` partitions per core, hash-partitioned by
-    ``key`` when given; unchanged when it already has that many."""
+    ``keys`` when given; unchanged when it already has that many."""
     target = df.sparkSession.sparkContext.defaultParallelism * factor
     if df.rdd.getNumPartitions() >= target:
         return df
-    return df.repartition(target, key) if key else df.repartition(target)
+    return df.repartition(target, *keys) if keys else df.repartition(target)

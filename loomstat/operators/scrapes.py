@@ -41,7 +41,10 @@ def tick_grid(spans: DataFrame, interval_seconds: int = 15) -> DataFrame:
     hi = F.least(F.col("_t1"), (F.col("_day") + 1) * DAY_US - 1)
     k0 = F.ceil((lo - F.col("_t0")) / F.lit(step)).cast("bigint")
     k1 = F.floor((hi - F.col("_t0")) / F.lit(step)).cast("bigint")
-    ranges = days.select("target_id", "_t0", k0.alias("_k0"), k1.alias("_k1")).where("_k1 >= _k0")
+    # one row per target and day, spread so a long-lived target's ticks are
+    # generated by many tasks
+    ranges = (days.select("target_id", "_t0", "_day", k0.alias("_k0"), k1.alias("_k1")).where("_k1 >= _k0")
+              .repartition("target_id", "_day").drop("_day"))
     ticks = ranges.select("target_id", "_t0", F.explode(F.sequence("_k0", "_k1")).alias("_k"))
     return ticks.select("target_id", F.timestamp_micros(F.col("_t0") + F.col("_k") * F.lit(step)).alias("ts"))
 

@@ -140,6 +140,10 @@ def down_alert_snapshot(spark: SparkSession, tables_dir: str, at: str = SNAPSHOT
                          F.col("active_at").alias("since"))
 
 
+RULE_EPISODE_SCHEMA = ("rule_id int, alert_name string, metric string, job string, instance string, "
+                       "labels map<string,string>, active_at timestamp, fired_at timestamp, resolved_at timestamp")
+
+
 def rule_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Episodes of every enabled rule of the rule table, in one pass over the
     samples: samples join the (small) rule table on metric, then each row's
@@ -159,8 +163,15 @@ def rule_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
     cond = ~F.isnan(v) & (F.when(F.col("op") == "<", v < th).when(F.col("op") == ">", v > th)
                           .when(F.col("op") == "<=", v <= th).when(F.col("op") == ">=", v >= th)
                           .when(F.col("op") == "==", v == th).otherwise(F.lit(False)))
-    ends = per_ts.groupBy("rule_id").agg(F.max("ts").alias("_rule_end"))
-    flagged = per_ts.withColumn("_cond", cond).join(ends, "rule_id")
+    # one end time per enabled rule: a configuration-sized map evaluated in
+    # place, so the samples are not shuffled by rule id to meet it
+    ends = {r["rule_id"]: r["end"] for r in
+            data.groupBy("rule_id").agg(F.max(F.unix_micros("ts")).alias("end")).collect()}
+    if not ends:
+        return spark.createDataFrame([], RULE_EPISODE_SCHEMA)
+    end_of = F.create_map(*[F.lit(x) for kv in ends.items() for x in kv])
+    flagged = per_ts.withColumn("_cond", cond).withColumn(
+        "_rule_end", F.timestamp_micros(F.element_at(end_of, F.col("rule_id"))))
     runs = condition_runs(flagged, keys, "ts", "_cond", "hold_s", GAP_S, "_rule_end")
     return runs.select("rule_id", "alert_name", "metric", "job", "instance",
                        F.map_from_entries("_lk").alias("labels"), "active_at", "fired_at", "resolved_at")

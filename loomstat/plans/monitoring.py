@@ -377,8 +377,10 @@ def rebuilt_up_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.target_health(log, targets, 15, 5000)
 
 
-TARGET_HEALTH_SQL = """
-WITH t AS (SELECT target_id, job, instance FROM scrape_targets WHERE source = 'scrape'),
+def _health_sql(target_filter: str = "") -> str:
+    """Health per scrape target and 15 s tick, for targets passing ``target_filter``."""
+    return f"""
+WITH t AS (SELECT target_id, job, instance FROM scrape_targets WHERE source = 'scrape' {target_filter}),
      l AS (SELECT scrape_log.* FROM scrape_log JOIN t USING (target_id)),
      span AS (SELECT target_id, min(scheduled_at) AS first, max(scheduled_at) AS last FROM l GROUP BY target_id),
      ticks AS (SELECT target_id, unnest(generate_series(first, last, INTERVAL 15 SECOND)) AS ts FROM span),
@@ -390,6 +392,22 @@ FROM ticks JOIN t USING (target_id) LEFT JOIN ok ON ok.target_id = ticks.target_
 """
 
 
+TARGET_HEALTH_SQL = _health_sql()
+
+HEALTH_ALERTING_SQL = f"""
+WITH h AS ({_health_sql("AND job = 'services'")}),
+     g AS (SELECT *, value < 1 AS m, lag(value < 1) OVER w AS pm, lead(ts) OVER w AS nts
+           FROM h WINDOW w AS (PARTITION BY target_id ORDER BY ts)),
+     s AS (SELECT *, sum(CASE WHEN m AND NOT coalesce(pm, false) THEN 1 ELSE 0 END)
+                     OVER (PARTITION BY target_id ORDER BY ts ROWS UNBOUNDED PRECEDING) AS rid FROM g),
+     j AS (SELECT *, min(ts) OVER (PARTITION BY target_id, rid) AS act FROM s WHERE m)
+SELECT target_id, instance, act AS active_at,
+       min(ts) FILTER (WHERE epoch_us(ts) - epoch_us(act) >= {HOLD_S * MICROS}) AS fired_at,
+       arg_max(nts, ts) AS resolved_at
+FROM j GROUP BY target_id, instance, act
+"""
+
+
 def daily_availability(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per scrape target and UTC day: the share of scheduled ticks that were healthy."""
     return S.availability(rebuilt_up_series(spark, tables_dir))

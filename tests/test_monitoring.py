@@ -168,3 +168,12 @@ def test_exposition_lines(spark):
     assert ok[3].value == float("inf") and ok[4].value != ok[4].value and ok[5].value == -2000.0
     bad = {r.line_no for r in E.parse_errors(df).collect()}
     assert bad == {7, 8, 9, 10, 11}
+
+
+def test_health_alerting_matches_sql(spark, sf01, duck01):
+    assert_same(P.services_health_alerts(spark, sf01), duck01, P.HEALTH_ALERTING_SQL)
+
+
+def test_metric_ingest_matches_sql(spark, sf01, duck01):
+    from loomstat.sources.exposition import METRIC_INGEST_SQL
+    assert_same(P.parsed_scrape_samples(spark, sf01), duck01, METRIC_INGEST_SQL)

@@ -377,11 +377,12 @@ def rebuilt_up_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.target_health(log, targets, 15, 5000)
 
 
-def _health_sql(target_filter: str = "") -> str:
-    """Health per scrape target and 15 s tick, for targets passing ``target_filter``."""
+def _health_sql(target_filter: str = "", log_filter: str = "") -> str:
+    """Health per scrape target and 15 s tick, for targets passing
+    ``target_filter`` and scrape rows passing ``log_filter``."""
     return f"""
 WITH t AS (SELECT target_id, job, instance FROM scrape_targets WHERE source = 'scrape' {target_filter}),
-     l AS (SELECT scrape_log.* FROM scrape_log JOIN t USING (target_id)),
+     l AS (SELECT scrape_log.* FROM scrape_log JOIN t USING (target_id) WHERE true {log_filter}),
      span AS (SELECT target_id, min(scheduled_at) AS first, max(scheduled_at) AS last FROM l GROUP BY target_id),
      ticks AS (SELECT target_id, unnest(generate_series(first, last, INTERVAL 15 SECOND)) AS ts FROM span),
      ok AS (SELECT target_id, scheduled_at AS ts,
@@ -394,6 +395,9 @@ FROM ticks JOIN t USING (target_id) LEFT JOIN ok ON ok.target_id = ticks.target_
 
 TARGET_HEALTH_SQL = _health_sql()
 
+# Health from scrape rows that arrived within ten minutes of their scheduled time.
+STREAMING_TARGET_HEALTH_SQL = _health_sql(log_filter="AND ingested_at <= scheduled_at + INTERVAL 600 SECOND")
+
 HEALTH_ALERTING_SQL = f"""
 WITH h AS ({_health_sql("AND job = 'services'")}),
      g AS (SELECT *, value < 1 AS m, lag(value < 1) OVER w AS pm, lead(ts) OVER w AS nts

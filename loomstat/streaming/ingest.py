@@ -22,6 +22,22 @@ SAMPLE_SCHEMA = ("scrape_id bigint, line_no int, metric string, job string, inst
                  "labels map<string,string>, ts timestamp, value double")
 
 
+def _ingest_sql() -> str:
+    from loomstat.sources.exposition import METRIC_INGEST_SQL
+    return f"""
+WITH s AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY scrape_id) AS copy FROM scrape_log) WHERE copy = 1)
+SELECT scrape_id, 0 AS line_no, 'up' AS metric, job, instance, MAP {{}}::MAP(VARCHAR, VARCHAR) AS labels,
+       scheduled_at AS ts, CASE WHEN status = 200 AND duration_ms <= 5000 THEN 1.0 ELSE 0.0 END AS value
+FROM s
+UNION ALL
+SELECT * FROM ({METRIC_INGEST_SQL})
+"""
+
+
+# Health samples of every scrape plus parsed samples of successful bodies.
+SCRAPE_INGEST_SQL = _ingest_sql()
+
+
 def health_samples(scrapes: DataFrame, timeout_ms: int = 5000) -> DataFrame:
     return scrapes.select("scrape_id", F.lit(0).alias("line_no"), F.lit("up").alias("metric"), "job", "instance",
                           F.create_map().cast("map<string,string>").alias("labels"),
@@ -30,14 +46,18 @@ def health_samples(scrapes: DataFrame, timeout_ms: int = 5000) -> DataFrame:
 
 
 def write_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
+    """Write one micro-batch: health and parsed samples by UTC date, and the
+    unparsable lines; each body is parsed once for both outputs."""
     batch = batch.persist()
+    ok = batch.where((F.col("status") == 200) & F.col("body").isNotNull())
+    parsed = E.parsed_body_lines(ok).persist()
     try:
-        ok = batch.where((F.col("status") == 200) & F.col("body").isNotNull())
-        rows = health_samples(batch).unionByName(E.ingest_samples(ok))
+        rows = health_samples(batch).unionByName(E.samples_of(parsed))
         (rows.withColumn("date", utc_date(F.col("ts"))).write.mode("overwrite").partitionBy("date")
          .parquet(f"{out_dir}/samples/batch={batch_id}"))
-        E.parse_errors(ok).write.mode("overwrite").parquet(f"{out_dir}/quarantine/batch={batch_id}")
+        E.errors_of(parsed).write.mode("overwrite").parquet(f"{out_dir}/quarantine/batch={batch_id}")
     finally:
+        parsed.unpersist()
         batch.unpersist()
 
 

@@ -4,8 +4,9 @@ Every selection is a filter on a key hash (``loomstat.functions.hashing``),
 so it needs no shuffle, does not depend on partitioning and is the same on
 every run.  Exact balancing picks the minority-size prefix of the majority
 class in hash order without sending a class through one task: it narrows
-the cut with histograms over hash ranges, and ranks only the few rows that
-share the final narrow range.
+the cut with histograms over hash ranges, locates the exact cut from the
+per-key counts of the final narrow range, and cuts a duplicated record at
+the boundary by per-partition quotas.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from loomstat.functions.hashing import HASH_SPACE, hash_below, key_hash
 from loomstat.operators.tables import class_counts
 
 HISTOGRAM_BITS = 12
-BOUNDARY_ROWS = 200_000
+BOUNDARY_ROWS = 100_000
 
 
 def sample_rows(df: DataFrame, fraction: float, seed: int = 0, key: str | None = None) -> DataFrame:
@@ -59,22 +60,52 @@ def _prefix_cut(rows: DataFrame, hcol: str, need: int) -> tuple[int, int, int]:
     return lo, hi, before
 
 
+def _take_copies(rows: DataFrame, k: int) -> DataFrame:
+    """Exactly ``k`` of ``rows``, which are copies of one record.
+
+    Each input partition keeps a quota of its copies (quotas from one count
+    per partition), so even a group of copies holding a large share of the
+    table is cut without passing through one task."""
+    tagged = rows.withColumn("_p", F.spark_partition_id())
+    counts = sorted((r["_p"], r["count"]) for r in tagged.groupBy("_p").count().collect())
+    quota, left = {}, k
+    for part, count in counts:
+        quota[part] = min(count, left)
+        left -= quota[part]
+    if not quota:
+        return rows.where(F.lit(False))
+    allowed = F.create_map(*[F.lit(x) for kv in quota.items() for x in kv])
+    ranked = tagged.withColumn("_r", F.row_number().over(Window.partitionBy("_p").orderBy(F.monotonically_increasing_id())))
+    return ranked.where(F.col("_r") <= F.element_at(allowed, F.col("_p"))).drop("_p", "_r")
+
+
 def hash_prefix(df: DataFrame, key: str, purpose: str, seed: int, n: int) -> DataFrame:
     """The ``n`` rows with the smallest ``(h(purpose), key)``, exactly.
 
-    Rows below the boundary range are kept by a plain filter; only the rows
-    inside the final narrow range (a few thousand at most) are ranked.
+    Rows below the boundary hash range are kept by a plain filter.  Inside
+    the narrow range, the counts per (hash, key) pair locate the exact cut;
+    copies of the record at the cut are taken by per-partition quotas.
     """
     hashed = df.withColumn("_h", key_hash(purpose, seed, F.col(key)))
     if n <= 0:
         return hashed.where(F.lit(False)).drop("_h")
     lo, hi, before = _prefix_cut(hashed, "_h", n)
-    whole = hashed.where(F.col("_h") < lo)
     need = n - before
     boundary = hashed.where((F.col("_h") >= lo) & (F.col("_h") < hi))
-    ranked = (boundary.withColumn("_r", F.row_number().over(Window.orderBy("_h", key)))
-              .where(F.col("_r") <= need).drop("_r"))
-    return whole.unionByName(ranked).drop("_h")
+    pairs = boundary.groupBy("_h", key).count().orderBy("_h", key).collect()
+    running, cut = 0, None
+    for r in pairs:
+        if running + r["count"] >= need:
+            cut = (r["_h"], r[key], need - running, r["count"])
+            break
+        running += r["count"]
+    if cut is None:
+        return hashed.where(F.col("_h") < hi).drop("_h")
+    h_cut, k_cut, rest, total = cut
+    below = (F.col("_h") < h_cut) | ((F.col("_h") == h_cut) & (F.col(key) < k_cut))
+    at_cut = hashed.where((F.col("_h") == h_cut) & (F.col(key) == k_cut))
+    copies = at_cut if rest == total else _take_copies(at_cut, rest)
+    return hashed.where(below).unionByName(copies).drop("_h")
 
 
 def undersample(df: DataFrame, label: str, key: str, classes: Sequence[int] = (0, 1),

@@ -126,3 +126,27 @@ def test_category_cardinality_within_five_percent(spark, sf01):
     for c, est in got.items():
         exact = df.select(c).where(F.col(c).isNotNull()).distinct().count()
         assert abs(est - exact) <= 0.05 * exact
+
+
+def test_hash_prefix_cuts_inside_a_group_of_copies(spark):
+    from loomstat.functions.hashing import key_hash
+    # one record copied 3000 times, spread over partitions, plus 300 single records
+    copies = spark.range(0, 3000, numPartitions=6).select(F.lit(7).cast("bigint").alias("k"), F.lit("x").alias("v"))
+    singles = spark.range(100, 400).select(F.col("id").alias("k"), F.lit("y").alias("v"))
+    df = copies.unionByName(singles).repartition(5)
+    keys = [r.k for r in df.select("k").distinct().withColumn("h", key_hash("balance", 0, F.col("k")))
+            .orderBy("h", "k").collect()]
+    at = keys.index(7)
+    for n in (at + 1, at + 1500, at + 2999, at + 3010):
+        got = sampling.hash_prefix(df, "k", "balance", 0, n)
+        kept = {r.k: r["count"] for r in got.groupBy("k").count().collect()}
+        n_copies = min(3000, n - at)
+        after = max(0, n - at - 3000)
+        assert kept.pop(7) == n_copies
+        assert set(kept) == set(keys[:at] + keys[at + 1:at + 1 + after])
+        assert all(c == 1 for c in kept.values())
+
+
+def test_prefix_plan_has_no_single_partition_exchange(spark, sf01):
+    plan = L.balanced(spark, sf01)._jdf.queryExecution().executedPlan().toString()
+    assert "SinglePartition" not in plan

@@ -18,6 +18,7 @@ from pyspark.ml.feature import IndexToString, OneHotEncoder, StringIndexerModel,
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from loomstat.operators.partitioning import small_side
 from loomstat.operators.tables import unpivot_as_text
 
 # The seven categorical feature columns of the labelled table, in vector order.
@@ -188,6 +189,6 @@ def unseen_values(test: DataFrame, train: DataFrame, cols: Sequence[str] = FEATU
     The training side reduces to its distinct (column, value) pairs, a
     vocabulary-sized table, before the anti join.
     """
-    seen = unpivot_as_text(train, [], cols).where(F.col("value").isNotNull()).distinct()
+    seen = small_side(unpivot_as_text(train, [], cols).where(F.col("value").isNotNull()).distinct().cache())
     probe = unpivot_as_text(test, [key], cols)
     return probe.join(seen, ["column_name", "value"], "left_anti").select(key, "column_name", "value")

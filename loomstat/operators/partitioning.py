@@ -20,3 +20,11 @@ def spread(df: DataFrame, *keys: str, factor: int = 2) -> DataFrame:
     if df.rdd.getNumPartitions() >= target:
         return df
     return df.repartition(target, *keys) if keys else df.repartition(target)
+
+
+def small_side(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
+    """``df`` marked for broadcast when a count proves it has at most
+    ``max_rows`` rows; otherwise unchanged, and joins fall back to a
+    shuffled join.  The count is one cheap job over a small table."""
+    from pyspark.sql import functions as F
+    return F.broadcast(df) if df.count() <= max_rows else df

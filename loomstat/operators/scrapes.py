@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loomstat.functions.timeutil import MICROS, floor_time, utc_date
+from loomstat.operators.partitioning import small_side
 
 DAY_US = 86_400 * MICROS
 
@@ -57,7 +58,7 @@ def target_health(scrape_log: DataFrame, targets: DataFrame, interval_seconds: i
     ``targets`` is the target table; only ``source = 'scrape'`` targets
     with rows in the log take part.
     """
-    scraped = targets.where(F.col("source") == "scrape").select("target_id", "job", "instance")
+    scraped = small_side(targets.where(F.col("source") == "scrape").select("target_id", "job", "instance"))
     log = scrape_log.join(scraped.select("target_id"), "target_id", "left_semi")
     spans = log.groupBy("target_id").agg(F.min("scheduled_at").alias("first"), F.max("scheduled_at").alias("last"))
     ticks = tick_grid(spans, interval_seconds)

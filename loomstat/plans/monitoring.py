@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from loomstat.functions.timeutil import MICROS, seconds_between, utc_date
 from loomstat.operators import metrics as M
 from loomstat.operators import scrapes as S
+from loomstat.operators.partitioning import small_side
 from loomstat.operators.series import canonical_labels, condition_runs, series_key
 from loomstat.session import run_dir
 from loomstat.sources import exposition as E
@@ -151,7 +152,7 @@ def rule_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
     rules = read_table(spark, tables_dir, "alert_rules").where(F.col("enabled"))
     rules = rules.select("rule_id", "alert_name", F.col("metric").alias("_rule_metric"), "matchers", "op",
                          "threshold", "hold_s")
-    data = samples(spark, tables_dir).join(rules, F.col("metric") == F.col("_rule_metric"))
+    data = samples(spark, tables_dir).join(small_side(rules, 100_000), F.col("metric") == F.col("_rule_metric"))
     matched = F.forall(F.map_entries(F.col("matchers")), lambda e: F.coalesce(
         F.when(e["key"] == "job", F.col("job") == e["value"])
         .when(e["key"] == "instance", F.col("instance") == e["value"])

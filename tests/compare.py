@@ -16,7 +16,7 @@ def _norm(v, digits: int):
     if isinstance(v, float) or isinstance(v, np.floating):
         if math.isnan(v):
             return "NaN"
-        return float(f"{float(v):.{digits + 6}g}")
+        return float(f"{float(v):.{digits + 4}g}")
     if isinstance(v, (np.integer,)):
         return int(v)
     if isinstance(v, (np.bool_,)):

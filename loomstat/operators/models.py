@@ -196,3 +196,26 @@ def staged_tree(train: DataFrame, label: str, preset: Preset = PRESET_BY_NAME["t
     decoder = IndexToString(inputCol="prediction", outputCol="predicted_label",
                             labels=fitted.stages[0].labels)
     return PipelineModel(stages=[*fitted.stages, decoder])
+
+
+def compare_models(rows: DataFrame, key: str, feature_cols: Sequence[str] = feat.FEATURES,
+                   label: str = "clase", presets: Sequence[Preset] = PRESETS, seed: int = 0) -> DataFrame:
+    """Fit every preset on one balanced 80/20 split of complete ``rows`` and
+    report ``(model, n_train, n_test, accuracy, error)`` on the test side.
+
+    The split is prepared and persisted once; only the per-preset scores
+    (one row each) reach the driver to build the report.
+    """
+    prep = prepare(rows, key, feature_cols, label, seed=seed)
+    try:
+        n = {r["side"]: r["count"] for r in prep.data.groupBy("side").count().collect()}
+        test = prep.side("test")
+        report = []
+        for preset in presets:
+            model = fit_preset(prep, preset, seed)
+            row = accuracy_error(score(prep, preset, model, test), label, "predicted_label").first()
+            report.append((preset.name, n.get("train", 0), n.get("test", 0), row["accuracy"], row["error"]))
+    finally:
+        prep.release()
+    return rows.sparkSession.createDataFrame(
+        report, "model string, n_train bigint, n_test bigint, accuracy double, error double")

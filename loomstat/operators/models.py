@@ -143,6 +143,20 @@ def fit_preset(prep: Prepared, preset: Preset, seed: int = 0):
     return estimator(preset, seed).fit(prep.training())
 
 
+def fit_presets(prep: Prepared, presets: Sequence[Preset], seed: int = 0) -> dict[str, object]:
+    """Fit several presets on the same prepared split at once.
+
+    The fits are independent Spark jobs submitted from driver threads, so a
+    small solver job does not leave the rest of the cluster idle.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+    training = prep.training()
+    training.count()
+    with ThreadPoolExecutor(max_workers=max(1, len(presets))) as pool:
+        futures = {p.name: pool.submit(estimator(p, seed).fit, training) for p in presets}
+        return {name: f.result() for name, f in futures.items()}
+
+
 def predicted_text(preset: Preset, labels: Sequence[str]) -> Column:
     """The prediction as class text: SVMs predict the raw class, trees and
     forests a class code decoded through ``labels``."""
@@ -210,9 +224,10 @@ def compare_models(rows: DataFrame, key: str, feature_cols: Sequence[str] = feat
     try:
         n = {r["side"]: r["count"] for r in prep.data.groupBy("side").count().collect()}
         test = prep.side("test")
+        models = fit_presets(prep, presets, seed)
         report = []
         for preset in presets:
-            model = fit_preset(prep, preset, seed)
+            model = models[preset.name]
             row = accuracy_error(score(prep, preset, model, test), label, "predicted_label").first()
             report.append((preset.name, n.get("train", 0), n.get("test", 0), row["accuracy"], row["error"]))
     finally:

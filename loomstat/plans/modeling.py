@@ -46,9 +46,10 @@ def preset_confusion(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Test rows by true and predicted class for all six presets, on one shared split."""
     prep = _prepared(spark, tables_dir)
     test = prep.side("test")
+    models = M.fit_presets(prep, M.PRESETS)
     parts = []
     for preset in M.PRESETS:
-        model = M.fit_preset(prep, preset)
+        model = models[preset.name]
         scored = M.score(prep, preset, model, test)
         counts = M.confusion(scored, "clase", "predicted_label", (0, 1))
         parts.append(counts.select(F.lit(preset.name).alias("model"), "actual", "predicted", "n"))

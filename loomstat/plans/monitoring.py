@@ -153,11 +153,7 @@ def rule_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
     rules = rules.select("rule_id", "alert_name", F.col("metric").alias("_rule_metric"), "matchers", "op",
                          "threshold", "hold_s")
     data = samples(spark, tables_dir).join(small_side(rules, 100_000), F.col("metric") == F.col("_rule_metric"))
-    matched = F.forall(F.map_entries(F.col("matchers")), lambda e: F.coalesce(
-        F.when(e["key"] == "job", F.col("job") == e["value"])
-        .when(e["key"] == "instance", F.col("instance") == e["value"])
-        .otherwise(F.try_element_at(F.col("labels"), e["key"]) == e["value"]), F.lit(False)))
-    data = data.where(matched).withColumn("_lk", series_key(F.col("labels")))
+    data = data.where(_matchers_hold()).withColumn("_lk", series_key(F.col("labels")))
     keys = ["rule_id", "alert_name", "metric", "hold_s", "op", "threshold", "job", "instance", "_lk"]
     per_ts = data.groupBy(*keys, "ts").agg(F.min("value").alias("value"))
     v, th = F.col("value"), F.col("threshold")
@@ -178,6 +174,44 @@ def rule_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
                        F.map_from_entries("_lk").alias("labels"), "active_at", "fired_at", "resolved_at")
 
 
+def rule_states_now(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """State of every enabled rule for each series it selects, at the latest
+    sample time of the store: firing, pending or inactive, and since when.
+
+    A series is live when the rule selected one of its samples in the five
+    minutes up to that moment; its state comes from the rule's episodes.
+    """
+    rules = read_table(spark, tables_dir, "alert_rules").where(F.col("enabled"))
+    data = samples(spark, tables_dir)
+    now = F.timestamp_micros(data.select(F.max(F.unix_micros("ts"))).scalar())
+    keys = ["rule_id", "alert_name", "job", "instance", "_lk"]
+    selected = (data.join(small_side(rules.select("rule_id", "alert_name", F.col("metric").alias("_rule_metric"),
+                                                  "matchers"), 100_000),
+                          F.col("metric") == F.col("_rule_metric"))
+                .where(_matchers_hold()).withColumn("_lk", series_key(F.col("labels"))))
+    live = (selected.where((F.col("ts") <= now) &
+                           (F.col("ts") > F.timestamp_micros(F.unix_micros(now) - F.lit(GAP_S * MICROS))))
+            .select(*keys).distinct())
+    runs = rule_episodes(spark, tables_dir).withColumn("_lk", series_key(F.col("labels")))
+    current = runs.where((F.col("active_at") <= now) &
+                         (F.col("resolved_at").isNull() | (F.col("resolved_at") > now)))
+    joined = live.join(current.select(*keys, "active_at", "fired_at"), keys, "left")
+    state = (F.when(F.col("active_at").isNull(), F.lit("inactive"))
+             .when(F.col("fired_at").isNotNull() & (F.col("fired_at") <= now), F.lit("firing"))
+             .otherwise(F.lit("pending")))
+    return joined.select("rule_id", "alert_name", "job", "instance", F.map_from_entries("_lk").alias("labels"),
+                         state.alias("state"), F.col("active_at").alias("since"))
+
+
+def _matchers_hold():
+    """Every matcher of the row's rule holds: job and instance compare to
+    their columns, other keys to labels; a missing label never matches."""
+    return F.forall(F.map_entries(F.col("matchers")), lambda e: F.coalesce(
+        F.when(e["key"] == "job", F.col("job") == e["value"])
+        .when(e["key"] == "instance", F.col("instance") == e["value"])
+        .otherwise(F.try_element_at(F.col("labels"), e["key"]) == e["value"]), F.lit(False)))
+
+
 def up_at_steps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each up/services series (instance, label set) sampled every minute over
     the two report weeks, latest sample within five minutes."""

@@ -182,3 +182,13 @@ def test_metric_ingest_matches_sql(spark, sf01, duck01):
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_sql_on_odd_rows(spark, odd, duck_odd, job, sql):
     assert_same(job(spark, odd), duck_odd, sql)
+
+
+def test_rule_states_agree_with_instance_down_snapshot(spark, sf01):
+    states = P.rule_states_now(spark, sf01).collect()
+    assert states and {r.state for r in states} <= {"inactive", "pending", "firing"}
+    top = P.samples(spark, sf01).agg(F.max("ts")).first()[0]
+    mine = {(r.instance, tuple(sorted(r.labels.items()))): (r.state, r.since) for r in
+            P.down_alert_snapshot(spark, sf01, at=top.strftime("%Y-%m-%d %H:%M:%S.%f+00:00")).collect()}
+    rule1 = {(r.instance, tuple(sorted(r.labels.items()))): (r.state, r.since) for r in states if r.rule_id == 1}
+    assert rule1 == mine

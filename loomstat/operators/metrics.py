@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loomstat.functions.timeutil import MICROS, floor_time, seconds_between, utc_date
-from loomstat.operators.series import canonical_labels, condition_runs, series_key, with_neighbors
+from loomstat.operators.series import condition_runs, series_key, with_neighbors
 
 SAMPLE_COLUMNS = ("metric", "job", "instance", "labels", "ts", "value", "ingested_at")
 COMPARISONS = {"<": operator.lt, ">": operator.gt, "<=": operator.le, ">=": operator.ge, "==": operator.eq}

@@ -17,7 +17,7 @@ from loomstat.functions.timeutil import MICROS, seconds_between, utc_date
 from loomstat.operators import metrics as M
 from loomstat.operators import scrapes as S
 from loomstat.operators.partitioning import small_side
-from loomstat.operators.series import canonical_labels, condition_runs, series_key
+from loomstat.operators.series import condition_runs, series_key
 from loomstat.session import run_dir
 from loomstat.sources import exposition as E
 from loomstat.sources.tables import read_table

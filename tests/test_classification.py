@@ -64,3 +64,16 @@ def test_score_new_records_nulls_unknown_values(spark, sf01):
     assert out.count() == C.ingested_export(spark, sf01).count()
     assert out.where(F.col("predicted_label").isNull()).count() > 0
     assert out.where(F.col("predicted_label").isin("0", "1", "2")).count() > 0
+
+
+def test_csv_files_round_trip(spark, sf01):
+    import tempfile
+    from loomstat.sources.csv_files import read_csv
+    rows = C.ingested_export(spark, sf01).drop("file_name", "line_no")
+    folder = tempfile.mkdtemp(prefix="csv-round-trip-")
+    (rows.write.mode("overwrite").option("header", True).option("ignoreLeadingWhiteSpace", False)
+     .option("ignoreTrailingWhiteSpace", False).csv(folder))
+    typed = read_csv(spark, folder, schema=rows.schema)
+    assert typed.exceptAll(rows).count() == 0 and rows.exceptAll(typed).count() == 0
+    inferred = read_csv(spark, folder)
+    assert inferred.columns == rows.columns and inferred.count() == rows.count()

@@ -146,9 +146,16 @@ def split_side(key: str, weights: Sequence[float] = (0.8, 0.2), seed: int = 0,
     return expr.otherwise(F.lit(names[-1])) if expr is not None else F.lit(names[-1])
 
 
-def train_test_split(df: DataFrame, key: str, weights: Sequence[float] = (0.8, 0.2),
+def train_test_split(df: DataFrame, key: str | None, weights: Sequence[float] = (0.8, 0.2),
                      seed: int = 0) -> tuple[DataFrame, DataFrame]:
-    """Disjoint, complete split by key hash; copies of a key share a side."""
+    """Disjoint, complete split by key hash; copies of a key share a side.
+
+    Without a key, Spark's seeded ``randomSplit`` is used; its sides then
+    depend on partitioning and row order.
+    """
+    if key is None:
+        train, test = df.randomSplit(list(weights), seed)
+        return train, test
     sided = df.withColumn("_side", split_side(key, weights, seed))
     return (sided.where(F.col("_side") == "train").drop("_side"),
             sided.where(F.col("_side") == "test").drop("_side"))

@@ -150,3 +150,11 @@ def test_hash_prefix_cuts_inside_a_group_of_copies(spark):
 def test_prefix_plan_has_no_single_partition_exchange(spark, sf01):
     plan = L.balanced(spark, sf01)._jdf.queryExecution().executedPlan().toString()
     assert "SinglePartition" not in plan
+
+
+def test_split_without_key_uses_random_split(spark):
+    df = spark.range(0, 2000).withColumnRenamed("id", "k")
+    train, test = sampling.train_test_split(df, None, (0.8, 0.2), seed=3)
+    a, b = train.count(), test.count()
+    assert a + b == 2000 and 1400 < a < 1800
+    assert train.join(test, "k").count() == 0

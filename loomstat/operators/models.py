@@ -225,11 +225,17 @@ def compare_models(rows: DataFrame, key: str, feature_cols: Sequence[str] = feat
         n = {r["side"]: r["count"] for r in prep.data.groupBy("side").count().collect()}
         test = prep.side("test")
         models = fit_presets(prep, presets, seed)
-        report = []
+        scored = None
         for preset in presets:
-            model = models[preset.name]
-            row = accuracy_error(score(prep, preset, model, test), label, "predicted_label").first()
-            report.append((preset.name, n.get("train", 0), n.get("test", 0), row["accuracy"], row["error"]))
+            part = score(prep, preset, models[preset.name], test).select(
+                F.lit(preset.name).alias("model"), F.col(label).alias("_label"), "predicted_label")
+            scored = part if scored is None else scored.unionByName(part)
+        hit = F.when(F.col("_label").cast("string") == F.col("predicted_label"), 1.0).otherwise(0.0)
+        # all six scores in one job
+        scores = {r["model"]: r["accuracy"] for r in
+                  scored.groupBy("model").agg(F.avg(hit).alias("accuracy")).collect()}
+        report = [(p.name, n.get("train", 0), n.get("test", 0), scores.get(p.name),
+                   None if scores.get(p.name) is None else 1.0 - scores[p.name]) for p in presets]
     finally:
         prep.release()
     return rows.sparkSession.createDataFrame(

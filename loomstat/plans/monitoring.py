@@ -395,7 +395,8 @@ WITH s AS (SELECT labels['exported_job'] AS exported_job, value, ts FROM metric_
      g AS (SELECT exported_job, max(value) FILTER (WHERE {NOT_NAN.format('value')}) AS best,
                   count(*) AS n_samples, max(ts) AS last_report
            FROM s WHERE exported_job IS NOT NULL GROUP BY exported_job)
-SELECT exported_job, CASE WHEN best IS NOT NULL AND best <> 0 THEN make_timestamp(CAST(best * 1e6 AS BIGINT)) END
+SELECT exported_job,
+       CASE WHEN best IS NOT NULL AND best <> 0 THEN timezone('UTC', make_timestamp(CAST(best * 1e6 AS BIGINT))) END
        AS last_success, n_samples, last_report FROM g
 """
 

@@ -192,3 +192,15 @@ def test_rule_states_agree_with_instance_down_snapshot(spark, sf01):
             P.down_alert_snapshot(spark, sf01, at=top.strftime("%Y-%m-%d %H:%M:%S.%f+00:00")).collect()}
     rule1 = {(r.instance, tuple(sorted(r.labels.items()))): (r.state, r.since) for r in states if r.rule_id == 1}
     assert rule1 == mine
+
+
+def test_days_and_buckets_ignore_the_session_time_zone(spark, sf01, duck01):
+    from loomstat.plans import photos as PH
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert_same(P.arrival_delays(spark, sf01), duck01, P.LATE_SAMPLE_REPORT_SQL)
+        assert_same(P.five_minute_rollup(spark, sf01), duck01, P.METRIC_ROLLUP_SQL)
+        assert_same(PH.popular_photo_urls(spark, sf01), duck01, PH.POPULAR_IMAGES_SQL)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from loomstat.operators.series import series_key
-from loomstat.streaming.sources import above_watermark
+from loomstat.streaming.sources import above_watermark, start_with_partitions
 
 TRANSITION_SCHEMA = "instance string, lkey string, state string, ts timestamp"
 STATE_SCHEMA = ("buf_ts array<bigint>, buf_val array<double>, last_ts bigint, in_run boolean, "
@@ -121,14 +121,16 @@ def transitions(samples: DataFrame, metric: str = "up", job: str = "services", t
                                     STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout))
 
 
-def start_alert_stream(samples: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True, **rule):
-    """Start the stream writing transitions to ``out_dir/batch=<id>``."""
+def start_alert_stream(samples: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True,
+                       state_partitions: int | None = None, **rule):
+    """Start the stream writing transitions to ``out_dir/batch=<id>``, with
+    ``state_partitions`` partitions of per-series state."""
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{out_dir}/batch={batch_id}")
 
     writer = transitions(samples, **rule).writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    return writer.start()
+    return start_with_partitions(writer, samples.sparkSession, state_partitions)
 
 
 def alert_table(spark: SparkSession, out_dir: str, alert: str = "InstanceDown") -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from loomstat.functions.timeutil import utc_date
 from loomstat.operators.scrapes import healthy
 from loomstat.sources import exposition as E
+from loomstat.streaming.sources import start_with_partitions
 
 SAMPLE_SCHEMA = ("scrape_id bigint, line_no int, metric string, job string, instance string, "
                  "labels map<string,string>, ts timestamp, value double")
@@ -62,13 +63,13 @@ def write_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
 
 
 def start_ingest_stream(log: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True,
-                        replay_window_s: int = 3600):
+                        replay_window_s: int = 3600, state_partitions: int | None = None):
     deduped = (log.withWatermark("ingested_at", f"{replay_window_s} seconds")
                .dropDuplicatesWithinWatermark(["scrape_id"]))
     writer = (deduped.writeStream.foreachBatch(lambda df, i: write_batch(df, i, out_dir))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    return writer.start()
+    return start_with_partitions(writer, log.sparkSession, state_partitions)
 
 
 def sample_table(spark: SparkSession, out_dir: str) -> DataFrame:

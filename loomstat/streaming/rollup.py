@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loomstat.operators.series import series_key
-from loomstat.streaming.sources import above_watermark
+from loomstat.streaming.sources import above_watermark, start_with_partitions
 
 
 def window_rollup(samples: DataFrame, metric: str = "node_load1", window_s: int = 300,
@@ -35,9 +35,11 @@ def window_rollup(samples: DataFrame, metric: str = "node_load1", window_s: int
         F.when(n > 0, F.array_max(values)).alias("max"))
 
 
-def start_rollup_stream(samples: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True, **kw):
-    """Append closed windows to a Parquet table (exactly once through the file sink's log)."""
+def start_rollup_stream(samples: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True,
+                        state_partitions: int | None = None, **kw):
+    """Append closed windows to a Parquet table (exactly once through the file
+    sink's log), keeping window state in ``state_partitions`` partitions."""
     writer = (window_rollup(samples, **kw).writeStream.format("parquet").outputMode("append")
               .option("path", out_dir).option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    return writer.start()
+    return start_with_partitions(writer, samples.sparkSession, state_partitions)

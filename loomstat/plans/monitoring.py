@@ -89,7 +89,7 @@ WITH s AS (SELECT instance, list_sort(map_entries(labels)) AS lk, ts, min(value)
      j AS (SELECT *, min(ts) OVER (PARTITION BY instance, lk, rid) AS act FROM i WHERE m),
      r AS (SELECT instance, lk, act AS active_at,
                   min(ts) FILTER (WHERE epoch_us(ts) - epoch_us(act) >= {HOLD_S * MICROS}) AS fired_at,
-                  max(ts) AS last_ts, arg_max(nts, ts) AS nxt
+                  max(ts) AS last_ts, arg_max_null(nts, ts) AS nxt
            FROM j GROUP BY instance, lk, act)
 SELECT '{ALERT}' AS alert, instance, map_from_entries(lk) AS labels, active_at, fired_at,
        CASE WHEN nxt IS NOT NULL AND epoch_us(nxt) - epoch_us(last_ts) <= {GAP_S * MICROS} THEN nxt
@@ -174,6 +174,40 @@ def rule_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
                        F.map_from_entries("_lk").alias("labels"), "active_at", "fired_at", "resolved_at")
 
 
+RULE_EVALUATION_SQL = f"""
+WITH r AS (SELECT * FROM alert_rules WHERE enabled),
+     sel AS (SELECT r.rule_id, r.alert_name, r.op, r.threshold, r.hold_s, s.metric, s.job, s.instance,
+                    list_sort(map_entries(s.labels)) AS lk, s.ts, s.value
+             FROM metric_samples s JOIN r ON s.metric = r.metric
+             WHERE coalesce(list_bool_and(list_transform(map_entries(r.matchers), lambda e: coalesce(
+                       CASE WHEN e.key = 'job' THEN s.job = e.value
+                            WHEN e.key = 'instance' THEN s.instance = e.value
+                            ELSE s.labels[e.key] = e.value END, false))), true)),
+     t AS (SELECT rule_id, max(ts) AS top FROM sel GROUP BY rule_id),
+     p AS (SELECT rule_id, alert_name, op, threshold, hold_s, metric, job, instance, lk, ts, min(value) AS value
+           FROM sel GROUP BY ALL),
+     f AS (SELECT *, coalesce({NOT_NAN.format('value')} AND CASE op WHEN '<' THEN value < threshold
+                                  WHEN '>' THEN value > threshold WHEN '<=' THEN value <= threshold
+                                  WHEN '>=' THEN value >= threshold WHEN '==' THEN value = threshold
+                                  ELSE false END, false) AS m FROM p),
+     g AS (SELECT *, lag(ts) OVER w AS pts, lag(m) OVER w AS pm, lead(ts) OVER w AS nts
+           FROM f WINDOW w AS (PARTITION BY rule_id, job, instance, lk ORDER BY ts)),
+     h AS (SELECT *, CASE WHEN m AND NOT (coalesce(pm, false) AND epoch_us(ts) - epoch_us(pts) <= {GAP_S * MICROS})
+                          THEN 1 ELSE 0 END AS st FROM g),
+     i AS (SELECT *, sum(st) OVER (PARTITION BY rule_id, job, instance, lk ORDER BY ts ROWS UNBOUNDED PRECEDING)
+                     AS rid FROM h),
+     j AS (SELECT *, min(ts) OVER (PARTITION BY rule_id, job, instance, lk, rid) AS act FROM i WHERE m),
+     e AS (SELECT rule_id, alert_name, metric, job, instance, lk, act AS active_at,
+                  min(ts) FILTER (WHERE epoch_us(ts) - epoch_us(act) >= hold_s * {MICROS}) AS fired_at,
+                  max(ts) AS last_ts, arg_max_null(nts, ts) AS nxt
+           FROM j GROUP BY rule_id, alert_name, metric, job, instance, lk, act)
+SELECT e.rule_id, alert_name, metric, job, instance, map_from_entries(lk) AS labels, active_at, fired_at,
+       CASE WHEN nxt IS NOT NULL AND epoch_us(nxt) - epoch_us(last_ts) <= {GAP_S * MICROS} THEN nxt
+            WHEN last_ts + INTERVAL {GAP_S} SECOND <= t.top THEN last_ts + INTERVAL {GAP_S} SECOND END AS resolved_at
+FROM e JOIN t USING (rule_id)
+"""
+
+
 def rule_states_now(spark: SparkSession, tables_dir: str) -> DataFrame:
     """State of every enabled rule for each series it selects, at the latest
     sample time of the store: firing, pending or inactive, and since when.
@@ -443,7 +477,7 @@ WITH h AS ({_health_sql("AND job = 'services'")}),
      j AS (SELECT *, min(ts) OVER (PARTITION BY target_id, rid) AS act FROM s WHERE m)
 SELECT target_id, instance, act AS active_at,
        min(ts) FILTER (WHERE epoch_us(ts) - epoch_us(act) >= {HOLD_S * MICROS}) AS fired_at,
-       arg_max(nts, ts) AS resolved_at
+       arg_max_null(nts, ts) AS resolved_at
 FROM j GROUP BY target_id, instance, act
 """
 

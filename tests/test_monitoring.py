@@ -204,3 +204,11 @@ def test_days_and_buckets_ignore_the_session_time_zone(spark, sf01, duck01):
         assert_same(PH.popular_photo_urls(spark, sf01), duck01, PH.POPULAR_IMAGES_SQL)
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
+
+
+def test_rule_evaluation_matches_sql(spark, sf01, duck01):
+    assert_same(P.rule_episodes(spark, sf01), duck01, P.RULE_EVALUATION_SQL)
+
+
+def test_rule_evaluation_matches_sql_on_odd_rows(spark, odd, duck_odd):
+    assert_same(P.rule_episodes(spark, odd), duck_odd, P.RULE_EVALUATION_SQL)

@@ -295,7 +295,7 @@ def upserted_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     data = samples(spark, tables_dir)
     split = F.lit(STORE_SPLIT_AT).cast("timestamp")
     root = run_dir(spark, "sample_store")
-    store = write_store(data.where(F.col("ingested_at") < split), f"{root}/store")
+    store = write_store(data.where(F.col("ingested_at") < split), f"{root}/store", keyed=True)
     batch = data.where(F.col("ingested_at") >= split)
     merge_samples(spark, store, batch, f"{root}/staging-1")
     merge_samples(spark, store, batch, f"{root}/staging-2")

@@ -18,9 +18,11 @@ def store_rows(samples: DataFrame) -> DataFrame:
     return samples.select(*M.SAMPLE_COLUMNS).withColumn("day", utc_date(F.col("ts")))
 
 
-def write_store(samples: DataFrame, path: str) -> str:
-    """Write ``samples`` as a store partitioned by UTC day; returns ``path``."""
-    store_rows(samples).write.mode("overwrite").partitionBy("day").parquet(path)
+def write_store(samples: DataFrame, path: str, keyed: bool = False) -> str:
+    """Write ``samples`` as a store partitioned by UTC day; returns ``path``.
+    A keyed store holds one row per series and ts, the latest arrival winning."""
+    rows = M.dedup_samples(samples, latest=True) if keyed else samples
+    store_rows(rows).write.mode("overwrite").partitionBy("day").parquet(path)
     return path
 
 

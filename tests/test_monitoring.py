@@ -212,3 +212,23 @@ def test_rule_evaluation_matches_sql(spark, sf01, duck01):
 
 def test_rule_evaluation_matches_sql_on_odd_rows(spark, odd, duck_odd):
     assert_same(P.rule_episodes(spark, odd), duck_odd, P.RULE_EVALUATION_SQL)
+
+
+def test_keyed_store_merge_is_an_upsert(spark):
+    import datetime as dt
+    import tempfile
+    from loomstat.plans.store import merge_samples, read_store, write_store
+    # made-up samples for the test: repeats inside the store, and a batch touching one of two days
+    t = dt.datetime(2025, 6, 3, 12)
+    schema = "metric string, job string, instance string, labels map<string,string>, ts timestamp, value double, ingested_at timestamp"
+    store_rows = [("m", "j", "i", {"a": "1", "b": "2"}, t, 1.0, t), ("m", "j", "i", {"b": "2", "a": "1"}, t, 2.0, t + dt.timedelta(seconds=5)),
+                  ("m", "j", "i", {}, t + dt.timedelta(days=1), 3.0, t + dt.timedelta(days=1))]
+    batch_rows = [("m", "j", "i", {"a": "1", "b": "2"}, t, 9.0, t + dt.timedelta(days=6))]
+    root = tempfile.mkdtemp(prefix="store-")
+    store = write_store(spark.createDataFrame(store_rows, schema), f"{root}/store", keyed=True)
+    batch = spark.createDataFrame(batch_rows, schema)
+    merge_samples(spark, store, batch, f"{root}/s1")
+    once = sorted((r.ts, r.value) for r in read_store(spark, store, batch).collect())
+    merge_samples(spark, store, batch, f"{root}/s2")
+    twice = sorted((r.ts, r.value) for r in read_store(spark, store, batch).collect())
+    assert once == twice == [(t, 9.0), (t + dt.timedelta(days=1), 3.0)]

@@ -232,3 +232,21 @@ def test_keyed_store_merge_is_an_upsert(spark):
     merge_samples(spark, store, batch, f"{root}/s2")
     twice = sorted((r.ts, r.value) for r in read_store(spark, store, batch).collect())
     assert once == twice == [(t, 9.0), (t + dt.timedelta(days=1), 3.0)]
+
+
+def test_stale_targets_rules(spark):
+    import datetime as dt
+    from loomstat.operators import scrapes as S
+    # made-up targets and scrape rows for the test
+    t = dt.datetime(2025, 6, 3, 12)
+    targets = spark.createDataFrame([
+        (1, "services", "a:1", "scrape", None), (2, "services", "b:1", "scrape", None),
+        (3, "services", "c:1", "scrape", t - dt.timedelta(hours=1)), (4, "batch", "d:1", "remote_write", None),
+        (5, "services", "e:1", "scrape", None)],
+        "target_id bigint, job string, instance string, source string, removed_at timestamp")
+    log = spark.createDataFrame([
+        (1, t, 200), (2, t - dt.timedelta(minutes=6), 200), (2, t, 503), (3, t - dt.timedelta(hours=2), 200),
+        (5, t - dt.timedelta(minutes=5), 200)],
+        "target_id bigint, scheduled_at timestamp, status int")
+    got = {r.target_id: r.last_success for r in S.stale_targets(targets, log, 300).collect()}
+    assert got == {2: t - dt.timedelta(minutes=6)}

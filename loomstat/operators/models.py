@@ -123,13 +123,19 @@ def prepare(rows: DataFrame, key: str, feature_cols: Sequence[str] = feat.FEATUR
     vectors = feat.assembler(codes).transform(hot)
     slot_model = VectorIndexer(inputCol="features", outputCol="indexed_features", maxCategories=4).fit(vectors)
     balanced = sampling.undersample(base, label, key, (0, 1), seed)
+    n_rows = balanced.count()
+    # about ROWS_PER_PARTITION rows per partition, never more partitions than
+    # the input already has (coalesce only merges, it does not shuffle)
+    wanted = max(1, -(-n_rows // ROWS_PER_PARTITION))
+    if balanced.rdd.getNumPartitions() > wanted:
+        balanced = balanced.coalesce(wanted)
     sided = balanced.withColumn("side", sampling.split_side(key, (0.8, 0.2), seed))
     hot, _ = feat.one_hot(codes.transform(sided), codes)
     data = label_model.transform(slot_model.transform(feat.assembler(codes).transform(hot)))
     data = data.select(key, label, "side", "features", "indexed_features", "indexed_label",
                        F.col(label).cast("double").alias("label_value"))
     data = data.persist(StorageLevel.MEMORY_AND_DISK)
-    n_rows = data.count()
+    data.count()
     base.unpersist()
     # about ROWS_PER_PARTITION training rows per partition, at most the
     # configured shuffle parallelism: each solver iteration is one job over

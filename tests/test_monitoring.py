@@ -250,3 +250,12 @@ def test_stale_targets_rules(spark):
         "target_id bigint, scheduled_at timestamp, status int")
     got = {r.target_id: r.last_success for r in S.stale_targets(targets, log, 300).collect()}
     assert got == {2: t - dt.timedelta(minutes=6)}
+
+
+def test_health_alerting_matches_sql_on_odd_rows(spark, odd, duck_odd):
+    assert_same(P.services_health_alerts(spark, odd), duck_odd, P.HEALTH_ALERTING_SQL)
+
+
+def test_streamed_health_statement_on_odd_rows(spark, odd, duck_odd):
+    from loomstat.plans import streams
+    assert_same(streams.streamed_target_health(spark, odd), duck_odd, P.STREAMING_TARGET_HEALTH_SQL)

@@ -1,0 +1,15 @@
+"""Tables written once and read back, so later steps start from files that
+every executor can reach instead of repeating the work before them."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from loomstat.session import run_dir
+
+
+def saved(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written as Parquet under the shared checkpoint folder and reread."""
+    path = run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

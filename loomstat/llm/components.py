@@ -1,0 +1,44 @@
+"""Connected components of a graph given as pairs of numbers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from loomstat.llm.saved import saved
+
+
+def _hang(edges: DataFrame, larger: bool) -> DataFrame:
+    """Hang neighbours of each node on the smallest node next to it: those above
+    the node if ``larger``, else the node itself and those below it."""
+    turned = edges.select(F.col("b").alias("a"), F.col("a").alias("b"))
+    around = edges.unionAll(turned) if larger else edges
+    lowest = around.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
+    joined = around.join(lowest, "a")
+    if larger:
+        moved = joined.where(F.col("b") > F.col("a")).select(F.col("b").alias("a"), F.col("low").alias("b"))
+    else:
+        moved = joined.select(F.col("b").alias("a"), F.col("low").alias("b")).unionAll(
+            lowest.select("a", F.col("low").alias("b")))
+    return moved.where(F.col("a") != F.col("b")).distinct()
+
+
+def components(edges: DataFrame) -> DataFrame:
+    """``node, component`` for every node of ``edges`` (columns ``a``, ``b``),
+    where ``component`` is the smallest node that can be reached.
+
+    Nodes hang on ever smaller neighbours until each hangs on the smallest one
+    of its component; the number of turns grows with the logarithm of the longest path.
+    """
+    edges = saved(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+                  .where(F.col("a") != F.col("b")).distinct(), "components")
+    seen = None
+    while True:
+        state = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
+        if state == seen:
+            break
+        seen = state
+        edges = saved(_hang(_hang(edges, larger=True), larger=False), "components")
+    tops = edges.select(F.col("b").alias("node")).distinct()
+    return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).unionAll(
+        tops.select("node", F.col("node").alias("component")))

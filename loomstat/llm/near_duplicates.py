@@ -27,7 +27,7 @@ from loomstat.sources.tables import read_table
 
 HASH_BYTES = 5
 BUCKET_BITS = 24
-SETS = "doc_id long, n_shingles long, node long, shared long, first_order array<long>, second_prefix array<long>"
+SETS = "doc_id long, n_shingles long, node long, shared long, central double, first_order array<long>, second_prefix array<long>"
 
 
 def _cut(size: int):
@@ -77,6 +77,7 @@ def _documents(percent: int):
         may = (shared >= least) & (sizes > 0)
         cuts, keep = np.concatenate(([0], np.cumsum(np.where(may, shared, 0)))), may[row]
         row, grams, frequency = row[keep], grams[keep], found.values[keep]
+        central = np.bincount(row, weights=frequency, minlength=len(ids)) / np.maximum(sizes, 1)
         scattered = mix64(grams)
         first = grams[np.lexsort((scattered, frequency, row))]
         second = np.lexsort((mix64(scattered), row))
@@ -85,9 +86,9 @@ def _documents(percent: int):
         prefix = np.concatenate(([0], np.cumsum(np.where(may, shared - least + 1, 0))))
         lists = lambda edges, values: pa.ListArray.from_arrays(pa.array(edges.astype(np.int32)), pa.array(values.view(np.int64)))
         return pa.Table.from_arrays(
-            [pa.array(ids, mask=null.astype(bool)), pa.array(sizes), pa.array(node), pa.array(shared.astype(np.int64)),
+            [pa.array(ids, mask=null.astype(bool)), pa.array(sizes), pa.array(node), pa.array(shared.astype(np.int64)), pa.array(central),
              lists(cuts, first), lists(prefix, grams[second][short])],
-            names=["doc_id", "n_shingles", "node", "shared", "first_order", "second_prefix"])
+            names=["doc_id", "n_shingles", "node", "shared", "central", "first_order", "second_prefix"])
     return finish
 
 
@@ -130,10 +131,13 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, id_col: s
     rows = saved(compare_windows(docs, _cut(size), _frequencies, _documents(percent), SETS, HASH_BYTES), "near-duplicates")
     sets = saved(rows.where(F.size("first_order") > 0).drop("doc_id").dropDuplicates(["node"]), "near-duplicates")
     least = F.ceil(F.col("n_shingles") * percent / 100).cast("int")
-    postings = saved(sets.select("node", "n_shingles", "shared", F.explode(
-        F.slice("first_order", F.lit(1), F.col("shared").cast("int") - least + 1)).alias("gram")), "near-duplicates")
+    # of two linked sets' first common n-gram, all they share stands at or after it
+    postings = saved(sets.select("node", "n_shingles", "shared", "central", F.posexplode(
+        F.slice("first_order", F.lit(1), F.col("shared").cast("int") - least + 1)).alias("place", "gram"))
+        .withColumn("shared", F.col("shared") - F.col("place")).drop("place"), "near-duplicates")
 
-    centre = F.struct(F.col("shared") / F.col("n_shingles"), "n_shingles", "node")
+    # the text that others were copied from holds the most frequent n-grams
+    centre = F.struct("central", "node")
     centres = (postings.groupBy("gram").agg(F.max(F.struct(centre.alias("by"), "node", "n_shingles", "shared")).alias("c"),
                                             F.count("*").alias("n")).where("n > 1").select("gram", "c.*"))
     stars = (postings.alias("x").join(centres.alias("y"), "gram").where(F.col("x.node") != F.col("y.node"))

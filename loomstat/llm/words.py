@@ -79,14 +79,15 @@ class Words:
         return mix64((sums[self.ends] - sums[self.starts]) * inverse[self.starts])
 
 
-def split_words(column: pa.Array) -> Words:
-    """Words of every whole text of ``column``; a null text has none."""
+def split_words(column: pa.Array, is_word: np.ndarray = IS_WORD) -> Words:
+    """Words of every whole text of ``column``; a null text has none.
+    ``is_word`` tells for each byte whether it belongs to words."""
     column = column.cast(pa.large_string()).fill_null("")
     offsets = np.frombuffer(column.buffers()[1], dtype=np.int64)[column.offset:column.offset + len(column) + 1]
     low, high = int(offsets[0]), int(offsets[-1])
     raw = column.buffers()[2]
     data = np.frombuffer(raw, dtype=np.uint8)[low:high] if raw is not None and high > low else np.zeros(0, np.uint8)
-    inside = IS_WORD[data]
+    inside = is_word[data]
     edge = np.zeros(len(data) + 1, dtype=bool)
     edge[offsets - low] = True
     before = np.concatenate(([False], inside[:-1])) if len(data) else inside

@@ -55,11 +55,15 @@ def fit(texts: pa.Array, labels: np.ndarray, turns: int = 120, rate: float = 0.1
     Gradient steps with a sparsity penalty keep words that are seen with few
     documents from carrying their labels; words in under ``least_texts`` texts get no weight.
     """
-    features, sentence, text, _ = sentence_words(texts)
-    row = text[sentence]
-    pairs = np.unique(row * (1 << BITS) + features)
-    common = np.bincount(pairs & ((1 << BITS) - 1), minlength=1 << BITS) >= least_texts
-    kept = common[features]
+    held, parts, sentences = np.zeros(1 << BITS, dtype=np.int64), [], 0
+    for low, high in text_slices(texts):
+        features, sentence, text, _ = sentence_words(texts.slice(low, high - low))
+        pairs = np.unique(text[sentence] * (1 << BITS) + features)
+        held += np.bincount(pairs & ((1 << BITS) - 1), minlength=1 << BITS)
+        parts.append((features.astype(np.int32), (sentence + sentences).astype(np.int32), text + low))
+        sentences += len(text)
+    features, sentence, text = (np.concatenate(x) for x in zip(*parts)) if parts else (np.zeros(0, int),) * 3
+    kept = held[features] >= least_texts
     features, sentence = features[kept], sentence[kept]
     share = min(max(labels.mean() if len(labels) else 0.0, 1e-4), 1 - 1e-4)
     bias = math.log(share / max(1.0, len(text) / max(1, len(labels))))

@@ -17,8 +17,8 @@ from loomstat.llm.contamination import benchmark_matches
 from loomstat.llm.mixing import mixed_documents
 from loomstat.llm.near_duplicates import near_duplicates
 from loomstat.llm.quality import scored_documents
-from loomstat.llm.saved import saved
 from loomstat.llm.token_files import token_index
+from loomstat.session import saved
 from loomstat.sources.tables import read_table
 
 

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loomstat.llm.saved import saved
+from loomstat.session import saved
+
 
 
 def _hang(edges: DataFrame, larger: bool) -> DataFrame:

@@ -57,7 +57,7 @@ def build_index(ids: list[int], questions: list[str | None], answers: list[str |
     texts = [split_words(pa.array(part, pa.string()), IS_LETTER) for part in (questions, answers)]
     parts = [[h[a:z] for a, z in zip(w.first[:-1].tolist(), w.first[1:].tolist())] for w in texts for h in [w.hashes(lower=True)]]
     words = [np.concatenate(pair) for pair in zip(*parts)]
-    lengths = np.array([len(w) for w in words])
+    lengths = np.array([len(w) for w in words], dtype=np.int64)
     item = np.repeat(np.arange(len(words)), lengths)
     terms, term = np.unique(np.concatenate(words) if words else np.zeros(0, np.uint64), return_inverse=True)
     keys, counts = np.unique(term * max(1, len(words)) + item, return_counts=True)

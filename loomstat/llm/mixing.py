@@ -16,8 +16,8 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loomstat.llm.saved import saved
 from loomstat.operators.ranking import rank_rows
+from loomstat.session import saved
 from loomstat.sources.tables import read_table
 
 WORD = r"[^\x20\x09-\x0D]+"

@@ -20,9 +20,8 @@ from pyspark.sql import functions as F
 
 from loomstat.llm.components import components
 from loomstat.llm.exchange import Bucket, Found, Windows, compare_windows
-from loomstat.llm.saved import saved
 from loomstat.llm.words import mix64, split_words, window_hashes
-from loomstat.session import ship_package
+from loomstat.session import saved, ship_package
 from loomstat.sources.tables import read_table
 
 HASH_BYTES = 5

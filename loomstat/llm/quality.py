@@ -16,9 +16,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loomstat.llm.saved import saved
 from loomstat.llm.words import IS_WORD, split_words, text_slices
-from loomstat.session import ship_package
+from loomstat.session import saved, ship_package
 from loomstat.sources.tables import read_table
 
 BITS = 16

@@ -17,8 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loomstat.llm.saved import saved
-from loomstat.session import ship_package
+from loomstat.session import saved, ship_package
 from loomstat.sources.tables import read_table
 
 TITLES = {"m": "Mr|Herr|Monsieur|Señor|Господин", "f": "Mrs|Ms|Miss|Frau|Madame|Señora|Госпожа"}

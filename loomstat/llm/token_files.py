@@ -27,9 +27,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from loomstat.llm.saved import saved
 from loomstat.llm.words import Words, text_slices
-from loomstat.session import run_dir, ship_package
+from loomstat.session import run_dir, saved, ship_package
 from loomstat.sources.tables import read_table
 
 MAGIC = b"IDBITS01"

@@ -111,7 +111,6 @@ def prepare(rows: DataFrame, key: str, feature_cols: Sequence[str] = feat.FEATUR
     codes and slot categories are fitted on all of ``rows``, before
     balancing, so every split side is coded the same way.
     """
-    spark = rows.sparkSession
     base = rows.select(key, label, *feature_cols).persist(StorageLevel.MEMORY_AND_DISK)
     # one aggregation codes the features and the class together
     _, both = feat.fit_string_index(base, [*feature_cols, label])
@@ -123,12 +122,8 @@ def prepare(rows: DataFrame, key: str, feature_cols: Sequence[str] = feat.FEATUR
     vectors = feat.assembler(codes).transform(hot)
     slot_model = VectorIndexer(inputCol="features", outputCol="indexed_features", maxCategories=4).fit(vectors)
     balanced = sampling.undersample(base, label, key, (0, 1), seed)
-    n_rows = balanced.count()
-    # about ROWS_PER_PARTITION rows per partition, never more partitions than
-    # the input already has (coalesce only merges, it does not shuffle)
-    wanted = max(1, -(-n_rows // ROWS_PER_PARTITION))
-    if balanced.rdd.getNumPartitions() > wanted:
-        balanced = balanced.coalesce(wanted)
+    wanted = max(1, -(-balanced.count() // ROWS_PER_PARTITION))
+    balanced = balanced.repartition(wanted, key)
     sided = balanced.withColumn("side", sampling.split_side(key, (0.8, 0.2), seed))
     hot, _ = feat.one_hot(codes.transform(sided), codes)
     data = label_model.transform(slot_model.transform(feat.assembler(codes).transform(hot)))
@@ -137,12 +132,7 @@ def prepare(rows: DataFrame, key: str, feature_cols: Sequence[str] = feat.FEATUR
     data = data.persist(StorageLevel.MEMORY_AND_DISK)
     data.count()
     base.unpersist()
-    # about ROWS_PER_PARTITION training rows per partition, at most the
-    # configured shuffle parallelism: each solver iteration is one job over
-    # these partitions, so tiny inputs should not pay for hundreds of tasks
-    parts = partitions or max(1, min(int(spark.conf.get("spark.sql.shuffle.partitions")),
-                                     -(-n_rows // ROWS_PER_PARTITION)))
-    return Prepared(data, codes, slot_model, label_model, key, label, parts)
+    return Prepared(data, codes, slot_model, label_model, key, label, partitions or wanted)
 
 
 def fit_preset(prep: Prepared, preset: Preset, seed: int = 0):

@@ -3,9 +3,6 @@
 Adaptive execution sizes partitions by bytes, and a small file is read as
 one partition, so a few megabytes of image bytes or scrape bodies can land
 in one task even though decoding or parsing them is the expensive part.
-Before such stages, rows are spread over at least as many partitions as
-the session has cores; large inputs, already split across many partitions,
-are left alone and pay no extra shuffle.
 """
 
 from __future__ import annotations
@@ -13,18 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
-def spread(df: DataFrame, *keys: str, factor: int = 2) -> DataFrame:
-    """``df`` with at least ``factor`` partitions per core, hash-partitioned by
-    ``keys`` when given; unchanged when it already has that many."""
-    target = df.sparkSession.sparkContext.defaultParallelism * factor
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target, *keys) if keys else df.repartition(target)
-
-
-def small_side(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
-    """``df`` marked for broadcast when a count proves it has at most
-    ``max_rows`` rows; otherwise unchanged, and joins fall back to a
-    shuffled join.  The count is one cheap job over a small table."""
-    from pyspark.sql import functions as F
-    return F.broadcast(df) if df.count() <= max_rows else df
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """``df`` dealt by ``keys`` over the session's shuffle partitions, or over
+    two per core if those are fewer; Spark does not merge them again."""
+    spark = df.sparkSession
+    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 2 * spark.sparkContext.defaultParallelism)
+    return df.repartition(parts, *keys)

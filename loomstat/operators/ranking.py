@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loomstat.session import run_dir
+from loomstat.session import saved
 
 _ROW_BITS = 33
 
@@ -17,12 +17,9 @@ def rank_rows(df: DataFrame, *order: Column, name: str = "rank") -> DataFrame:
     range's offset is the size of the ranges before it.  The numbered rows are
     written before they are counted, so both steps see the same ranges.
     """
-    spark = df.sparkSession
     numbered = (df.repartitionByRange(*order).sortWithinPartitions(*order)
                 .withColumn("_place", F.monotonically_increasing_id()))
-    path = run_dir(spark, "ranks")
-    numbered.write.parquet(path)
-    numbered = spark.read.schema(numbered.schema).parquet(path)
+    numbered = saved(numbered, "ranks")
     part = F.shiftright("_place", _ROW_BITS)
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (numbered.groupBy(part.alias("_part")).count()  # one row per range

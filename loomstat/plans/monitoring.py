@@ -16,9 +16,8 @@ from pyspark.sql import functions as F
 from loomstat.functions.timeutil import MICROS, seconds_between, utc_date
 from loomstat.operators import metrics as M
 from loomstat.operators import scrapes as S
-from loomstat.operators.partitioning import small_side
 from loomstat.operators.series import condition_runs, series_key
-from loomstat.session import run_dir
+from loomstat.session import run_dir, saved
 from loomstat.sources import exposition as E
 from loomstat.sources.tables import read_table
 
@@ -152,18 +151,18 @@ def rule_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
     rules = read_table(spark, tables_dir, "alert_rules").where(F.col("enabled"))
     rules = rules.select("rule_id", "alert_name", F.col("metric").alias("_rule_metric"), "matchers", "op",
                          "threshold", "hold_s")
-    data = samples(spark, tables_dir).join(small_side(rules, 100_000), F.col("metric") == F.col("_rule_metric"))
+    data = samples(spark, tables_dir).join(rules, F.col("metric") == F.col("_rule_metric"))
     data = data.where(_matchers_hold()).withColumn("_lk", series_key(F.col("labels")))
     keys = ["rule_id", "alert_name", "metric", "hold_s", "op", "threshold", "job", "instance", "_lk"]
-    per_ts = data.groupBy(*keys, "ts").agg(F.min("value").alias("value"))
+    per_ts = saved(data.groupBy(*keys, "ts").agg(F.min("value").alias("value")), "rule_evaluation")
     v, th = F.col("value"), F.col("threshold")
     cond = ~F.isnan(v) & (F.when(F.col("op") == "<", v < th).when(F.col("op") == ">", v > th)
                           .when(F.col("op") == "<=", v <= th).when(F.col("op") == ">=", v >= th)
-                          .when(F.col("op") == "==", v == th).otherwise(F.lit(False)))
+                          .when(F.col("op") == "==", v == th).otherwise(F.raise_error(F.concat(F.lit("unknown operator "), "op"))))
     # one end time per enabled rule: a configuration-sized map evaluated in
     # place, so the samples are not shuffled by rule id to meet it
     ends = {r["rule_id"]: r["end"] for r in
-            data.groupBy("rule_id").agg(F.max(F.unix_micros("ts")).alias("end")).collect()}
+            per_ts.groupBy("rule_id").agg(F.max(F.unix_micros("ts")).alias("end")).collect()}
     if not ends:
         return spark.createDataFrame([], RULE_EPISODE_SCHEMA)
     end_of = F.create_map(*[F.lit(x) for kv in ends.items() for x in kv])
@@ -219,8 +218,7 @@ def rule_states_now(spark: SparkSession, tables_dir: str) -> DataFrame:
     data = samples(spark, tables_dir)
     now = F.timestamp_micros(data.select(F.max(F.unix_micros("ts"))).scalar())
     keys = ["rule_id", "alert_name", "job", "instance", "_lk"]
-    selected = (data.join(small_side(rules.select("rule_id", "alert_name", F.col("metric").alias("_rule_metric"),
-                                                  "matchers"), 100_000),
+    selected = (data.join(rules.select("rule_id", "alert_name", F.col("metric").alias("_rule_metric"), "matchers"),
                           F.col("metric") == F.col("_rule_metric"))
                 .where(_matchers_hold()).withColumn("_lk", series_key(F.col("labels"))))
     live = (selected.where((F.col("ts") <= now) &
@@ -288,8 +286,7 @@ def upserted_store(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     The store (rows that arrived before the split time) is written as a
     table partitioned by UTC day; the batch (the rest) is merged into it,
-    rewriting only the days it touches; the same batch is then merged
-    again, which changes nothing.  Returns the final store.
+    rewriting only the days it touches.  Returns the final store.
     """
     from loomstat.plans.store import merge_samples, read_store, write_store
     data = samples(spark, tables_dir)
@@ -297,8 +294,7 @@ def upserted_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = run_dir(spark, "sample_store")
     store = write_store(data.where(F.col("ingested_at") < split), f"{root}/store", keyed=True)
     batch = data.where(F.col("ingested_at") >= split)
-    merge_samples(spark, store, batch, f"{root}/staging-1")
-    merge_samples(spark, store, batch, f"{root}/staging-2")
+    merge_samples(spark, store, batch, f"{root}/staging")
     return read_store(spark, store, data).select(*M.SAMPLE_COLUMNS)
 
 
@@ -327,19 +323,28 @@ FROM metric_samples GROUP BY ALL
 def retained_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The last seven days of samples, as of the latest sample.
 
-    The samples are stored partitioned by UTC day; retention reads only the
-    days at or after the cutoff's day (whole older days are pruned unread)
-    and filters rows only within the boundary day.  The retained table is
-    written and returned.
+    The samples are stored partitioned by UTC day.  Folders of days before the
+    cutoff's day are deleted from the store, only the boundary day is
+    rewritten, and the files of later days stay as they are.
     """
     from loomstat.plans.store import read_store, write_store
     data = samples(spark, tables_dir)
     root = run_dir(spark, "retention")
     store = write_store(data, f"{root}/store")
     stored = read_store(spark, store, data)
-    kept = M.retain(stored, M.retention_cutoff(stored), day_col="day")
-    kept.select(*M.SAMPLE_COLUMNS).write.mode("overwrite").parquet(f"{root}/retained")
-    return spark.read.parquet(f"{root}/retained")
+    cutoff = stored.select(M.retention_cutoff(stored).alias("at")).first()
+    if cutoff is None:
+        return stored.select(*M.SAMPLE_COLUMNS)
+    at = F.lit(cutoff["at"])
+    boundary = stored.where(F.col("day") == utc_date(at))
+    kept = saved(boundary.where(F.col("ts") >= at), "retention")
+    expired = [r["day"] for r in stored.where(F.col("day") <= utc_date(at)).select("day").distinct().collect()]
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(store)
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    for day in expired:  # this run wrote the store
+        files.delete(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder, f"day={day}"), True)
+    kept.write.mode("append").partitionBy("day").parquet(store)
+    return read_store(spark, store, data).select(*M.SAMPLE_COLUMNS)
 
 
 RETENTION_SQL = f"""

@@ -44,9 +44,5 @@ def merge_samples(spark: SparkSession, store: str, batch: DataFrame, staging: st
     current = spark.read.schema(schema).parquet(store).where(F.col("day").isin(days))
     merged = M.dedup_samples(current.drop("day").unionByName(batch.drop("day")), latest=True)
     merged.withColumn("day", utc_date(F.col("ts"))).write.mode("overwrite").partitionBy("day").parquet(staging)
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        spark.read.schema(schema).parquet(staging).write.mode("overwrite").partitionBy("day").parquet(store)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    (spark.read.schema(schema).parquet(staging).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(store))

@@ -8,7 +8,7 @@ import tempfile
 import uuid
 import zipfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 _SHIPPED: set[str] = set()
@@ -36,6 +36,14 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/loomstat/{job}-{uuid.uuid4().hex[:12]}"
 
 
+def saved(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written as Parquet to a fresh folder of ``job`` and read back, so
+    later steps start from files that every executor can reach."""
+    path = run_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers of the session.
 

@@ -21,11 +21,10 @@ def read_image_files(spark: SparkSession, path: str, pattern: str = "*.png") ->
                         F.lit(None).cast("string").alias("error"))
 
 
-def fetch_images(urls: DataFrame, fetch: Callable[[str], tuple[int | None, bytes | None]],
-                 max_bytes: int = 20_000_000) -> DataFrame:
+def fetch_images(urls: DataFrame, fetch: Callable[[str], tuple[int | None, bytes | None]]) -> DataFrame:
     """Fetch the bytes behind each ``(image_id, url)`` with ``fetch(url) ->
     (status, content)``, called inside tasks.  Failures become rows with an
-    error ('timeout' when no status, 'http_<status>', 'too_large') instead
+    error ('timeout' when no status, 'http_<status>') instead
     of failing the job."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -41,8 +40,6 @@ def fetch_images(urls: DataFrame, fetch: Callable[[str], tuple[int | None, bytes
                     error, content = "timeout", None
                 elif status != 200:
                     error, content = f"http_{status}", None
-                elif content is not None and len(content) > max_bytes:
-                    error, content = "too_large", None
                 rows.append((iid, url, content, status, error))
             yield pd.DataFrame(rows, columns=["image_id", "url", "content", "status", "error"])
 

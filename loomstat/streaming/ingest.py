@@ -1,12 +1,12 @@
 """Scrape log to sample table, as a stream.
 
-Each scrape counts once (replayed rows are dropped by scrape_id within the
-watermark on arrival time).  Every scrape yields a health sample (metric
+Each scrape counts once, however late it is repeated: rows whose scrape_id has
+landed before are dropped.  Every scrape yields a health sample (metric
 ``up``, line 0, ts = scheduled time, 1.0 when it answered 200 within the
 timeout); successful bodies also yield their parsed sample lines.  Lines
 that do not parse go to a quarantine table.  Both tables are written per
-micro-batch into a folder named by the batch id, partitioned by UTC date
-of ts, so replaying a batch after a restart overwrites rather than doubles.
+micro-batch and partitioned, samples by UTC date of ts first and then by batch
+id, so replaying a batch after a restart overwrites rather than doubles.
 """
 
 from __future__ import annotations
@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from loomstat.functions.timeutil import utc_date
 from loomstat.operators.scrapes import healthy
 from loomstat.sources import exposition as E
-from loomstat.streaming.sources import start_with_partitions
 
 SAMPLE_SCHEMA = ("scrape_id bigint, line_no int, metric string, job string, instance string, "
                  "labels map<string,string>, ts timestamp, value double")
@@ -46,32 +45,43 @@ def health_samples(scrapes: DataFrame, timeout_ms: int = 5000) -> DataFrame:
                           F.coalesce(healthy(timeout_ms), F.lit(False)).cast("double").alias("value"))
 
 
+def not_landed(batch: DataFrame, batch_id: int, out_dir: str) -> DataFrame:
+    """One row per scrape of ``batch`` that no earlier batch has landed.  Repeats
+    share the scheduled time, so only that date's partitions are read."""
+    spark = batch.sparkSession
+    fresh = batch.dropDuplicates(["scrape_id"])
+    if not batch_id:
+        return fresh
+    dates = [r[0] for r in batch.select(utc_date(F.col("scheduled_at"))).distinct().collect()]
+    landed = (spark.read.schema(f"{SAMPLE_SCHEMA}, date date, batch bigint").parquet(f"{out_dir}/samples")
+              .where(F.col("date").isin(dates) & (F.col("batch") < batch_id) & (F.col("line_no") == 0)))
+    return fresh.join(landed.select("scrape_id"), "scrape_id", "left_anti").select(*batch.columns)
+
+
 def write_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
     """Write one micro-batch: health and parsed samples by UTC date, and the
     unparsable lines; each body is parsed once for both outputs."""
-    batch = batch.persist()
+    batch = not_landed(batch, batch_id, out_dir).persist()
     ok = batch.where((F.col("status") == 200) & F.col("body").isNotNull())
     parsed = E.parsed_body_lines(ok).persist()
     try:
         rows = health_samples(batch).unionByName(E.samples_of(parsed))
-        (rows.withColumn("date", utc_date(F.col("ts"))).write.mode("overwrite").partitionBy("date")
-         .parquet(f"{out_dir}/samples/batch={batch_id}"))
+        (rows.withColumns({"date": utc_date(F.col("ts")), "batch": F.lit(batch_id).cast("bigint")}).write
+         .mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date", "batch")
+         .parquet(f"{out_dir}/samples"))
         E.errors_of(parsed).write.mode("overwrite").parquet(f"{out_dir}/quarantine/batch={batch_id}")
     finally:
         parsed.unpersist()
         batch.unpersist()
 
 
-def start_ingest_stream(log: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True,
-                        replay_window_s: int = 3600, state_partitions: int | None = None):
-    deduped = (log.withWatermark("ingested_at", f"{replay_window_s} seconds")
-               .dropDuplicatesWithinWatermark(["scrape_id"]))
-    writer = (deduped.writeStream.foreachBatch(lambda df, i: write_batch(df, i, out_dir))
+def start_ingest_stream(log: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True):
+    writer = (log.writeStream.foreachBatch(lambda df, i: write_batch(df, i, out_dir))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    return start_with_partitions(writer, log.sparkSession, state_partitions)
+    return writer.start()
 
 
 def sample_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    rows = spark.read.schema(SAMPLE_SCHEMA + ", batch bigint, date date").parquet(f"{out_dir}/samples")
+    rows = spark.read.schema(SAMPLE_SCHEMA + ", date date, batch bigint").parquet(f"{out_dir}/samples")
     return rows.drop("batch", "date")

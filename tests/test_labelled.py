@@ -108,8 +108,7 @@ def test_assembled_width_and_vector_index_identity(spark, sf01):
     width = sum(r["count"] - 1 for r in codes.groupBy("column_name").count().collect())
     lengths = {r[0] for r in vec.select(F.size("features")).distinct().collect()}
     assert lengths == {width}
-    assert vec.where(F.aggregate("features", F.lit(0.0), lambda a, x: a + x) != 7.0 -
-                     F.lit(0.0)).count() >= 0
+    assert vec.where(F.aggregate("features", F.lit(0.0), lambda a, x: a + x) > 7.0).count() == 0
     idx = L.indexed_features(spark, sf01)
     joined = vec.join(idx, "row_id")
     assert joined.where(F.col("features") != F.col("indexed_features")).count() == 0

@@ -15,9 +15,10 @@ from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import IndexToString, OneHotEncoder, StringIndexerModel, VectorAssembler, VectorIndexer
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loomstat.operators.ranking import rank_rows
 from loomstat.operators.tables import unpivot_as_text
 
 # The seven categorical feature columns of the labelled table, in vector order.
@@ -35,8 +36,10 @@ def category_codes(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     the smaller text.  Repeated rows count each time."""
     long = unpivot_as_text(df, [], cols).where(F.col("value").isNotNull())
     counts = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
-    rank = Window.partitionBy("column_name").orderBy(F.col("n").desc(), F.col("value").asc())
-    return counts.withColumn("code", (F.row_number().over(rank) - 1).cast("double"))
+    ranked = rank_rows(counts, F.col("column_name").asc(), F.col("n").desc(), F.col("value").asc())
+    firsts = ranked.groupBy("column_name").agg(F.min("rank").alias("_first"))  # one row per column
+    return (ranked.join(firsts, "column_name")
+            .select("column_name", "value", "n", (F.col("rank") - F.col("_first")).cast("double").alias("code")))
 
 
 @dataclass
@@ -53,6 +56,15 @@ class CategoryCodes:
     def transform(self, df: DataFrame) -> DataFrame:
         return self.model.transform(df)
 
+    def flag_known(self, df: DataFrame, output: str) -> DataFrame:
+        """Add ``output``: whether every coded column holds a value that was fitted."""
+        keep = [m.copy({m.handleInvalid: "keep", m.outputCol: f"_{o}"}) for m, o in zip(self.model.stages, self.output_cols)]
+        known = F.lit(True)
+        for out, labels in zip(self.output_cols, self.labels):
+            known = known & (F.col(f"_{out}") < len(labels))
+        return (PipelineModel(stages=keep).transform(df).withColumn(output, known)
+                .drop(*[f"_{o}" for o in self.output_cols]))
+
     def widths(self) -> dict[str, int]:
         return {c: len(lab) - 1 for c, lab in zip(self.input_cols, self.labels)}
 

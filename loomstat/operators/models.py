@@ -6,13 +6,14 @@ one-hot vectors, linear SVMs learn the raw 0/1 class from the plain
 vectors.  Every prediction is reported as the class text.
 
 Preparation fits codes on all given rows, balances and splits by key hash,
-and persists the featurised split once, so the six fits and their scoring
-share a single computation of the features.
+and writes the featurised split once, so the six fits and their scoring
+share a single computation of the features and leave nothing cached.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 
 from loomstat.operators import features as feat
 from loomstat.operators import sampling
-
+from loomstat.session import saved
 
 ROWS_PER_PARTITION = 20_000
 
@@ -63,7 +64,7 @@ def estimator(preset: Preset, seed: int = 0):
 
 @dataclass
 class Prepared:
-    """A featurised, balanced and split table, persisted once."""
+    """A featurised, balanced and split table, written once."""
 
     data: DataFrame
     codes: feat.CategoryCodes
@@ -84,7 +85,7 @@ class Prepared:
 
     def training(self) -> DataFrame:
         """The training side in a fixed partitioning and order, which makes
-        bootstrap samples repeatable; persisted once for all presets."""
+        bootstrap samples repeatable; cached for all presets until :meth:`release`."""
         if self._training is None:
             self._training = (self.side("train").repartition(self.partitions, self.key)
                               .sortWithinPartitions(self.key).persist(StorageLevel.MEMORY_AND_DISK))
@@ -98,13 +99,13 @@ class Prepared:
     def release(self) -> None:
         if self._training is not None:
             self._training.unpersist()
-        self.data.unpersist()
+            self._training = None
 
 
 def prepare(rows: DataFrame, key: str, feature_cols: Sequence[str] = feat.FEATURES,
             label: str = "clase", seed: int = 0, partitions: int | None = None) -> Prepared:
     """Fit codes on ``rows``, balance classes 0 and 1, split 80/20 by key hash
-    and persist ``(key, label, side, features, indexed_features,
+    and write ``(key, label, side, features, indexed_features,
     indexed_label, label_value)``.
 
     ``rows`` should already be complete (no nulls or NaN).  Codes, label
@@ -129,14 +130,13 @@ def prepare(rows: DataFrame, key: str, feature_cols: Sequence[str] = feat.FEATUR
     data = label_model.transform(slot_model.transform(feat.assembler(codes).transform(hot)))
     data = data.select(key, label, "side", "features", "indexed_features", "indexed_label",
                        F.col(label).cast("double").alias("label_value"))
-    data = data.persist(StorageLevel.MEMORY_AND_DISK)
-    data.count()
+    data = saved(data, "training-split")
     base.unpersist()
     return Prepared(data, codes, slot_model, label_model, key, label, partitions or wanted)
 
 
 def fit_preset(prep: Prepared, preset: Preset, seed: int = 0):
-    return estimator(preset, seed).fit(prep.training())
+    return fit_presets(prep, [preset], seed)[preset.name]
 
 
 def fit_presets(prep: Prepared, presets: Sequence[Preset], seed: int = 0) -> dict[str, object]:
@@ -145,12 +145,14 @@ def fit_presets(prep: Prepared, presets: Sequence[Preset], seed: int = 0) -> dic
     The fits are independent Spark jobs submitted from driver threads, so a
     small solver job does not leave the rest of the cluster idle.
     """
-    from concurrent.futures import ThreadPoolExecutor
     training = prep.training()
-    training.count()
-    with ThreadPoolExecutor(max_workers=max(1, len(presets))) as pool:
-        futures = {p.name: pool.submit(estimator(p, seed).fit, training) for p in presets}
-        return {name: f.result() for name, f in futures.items()}
+    try:
+        training.count()
+        with ThreadPoolExecutor(max_workers=max(1, len(presets))) as pool:
+            futures = {p.name: pool.submit(estimator(p, seed).fit, training) for p in presets}
+            return {name: f.result() for name, f in futures.items()}
+    finally:
+        prep.release()
 
 
 def predicted_text(preset: Preset, labels: Sequence[str]) -> Column:
@@ -213,26 +215,23 @@ def compare_models(rows: DataFrame, key: str, feature_cols: Sequence[str] = feat
     """Fit every preset on one balanced 80/20 split of complete ``rows`` and
     report ``(model, n_train, n_test, accuracy, error)`` on the test side.
 
-    The split is prepared and persisted once; only the per-preset scores
+    The split is prepared and written once; only the per-preset scores
     (one row each) reach the driver to build the report.
     """
     prep = prepare(rows, key, feature_cols, label, seed=seed)
-    try:
-        n = {r["side"]: r["count"] for r in prep.data.groupBy("side").count().collect()}
-        test = prep.side("test")
-        models = fit_presets(prep, presets, seed)
-        scored = None
-        for preset in presets:
-            part = score(prep, preset, models[preset.name], test).select(
-                F.lit(preset.name).alias("model"), F.col(label).alias("_label"), "predicted_label")
-            scored = part if scored is None else scored.unionByName(part)
-        hit = F.when(F.col("_label").cast("string") == F.col("predicted_label"), 1.0).otherwise(0.0)
-        # all six scores in one job
-        scores = {r["model"]: r["accuracy"] for r in
-                  scored.groupBy("model").agg(F.avg(hit).alias("accuracy")).collect()}
-        report = [(p.name, n.get("train", 0), n.get("test", 0), scores.get(p.name),
-                   None if scores.get(p.name) is None else 1.0 - scores[p.name]) for p in presets]
-    finally:
-        prep.release()
+    n = {r["side"]: r["count"] for r in prep.data.groupBy("side").count().collect()}
+    test = prep.side("test")
+    models = fit_presets(prep, presets, seed)
+    scored = None
+    for preset in presets:
+        part = score(prep, preset, models[preset.name], test).select(
+            F.lit(preset.name).alias("model"), F.col(label).alias("_label"), "predicted_label")
+        scored = part if scored is None else scored.unionByName(part)
+    hit = F.when(F.col("_label").cast("string") == F.col("predicted_label"), 1.0).otherwise(0.0)
+    # all six scores in one job
+    scores = {r["model"]: r["accuracy"] for r in
+              scored.groupBy("model").agg(F.avg(hit).alias("accuracy")).collect()}
+    report = [(p.name, n.get("train", 0), n.get("test", 0), scores.get(p.name),
+               None if scores.get(p.name) is None else 1.0 - scores[p.name]) for p in presets]
     return rows.sparkSession.createDataFrame(
         report, "model string, n_train bigint, n_test bigint, accuracy double, error double")

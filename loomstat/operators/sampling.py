@@ -4,8 +4,8 @@ Every selection is a filter on a key hash (``loomstat.functions.hashing``),
 so it needs no shuffle, does not depend on partitioning and is the same on
 every run.  Exact balancing picks the minority-size prefix of the majority
 class in hash order without sending a class through one task: it narrows
-the cut with histograms over hash ranges, locates the exact cut from the
-per-key counts of the final narrow range, and cuts a duplicated record at
+the cut to one hash with histograms over hash ranges, locates the exact cut
+from the counts of the keys that share this hash, and cuts a duplicated record at
 the boundary by per-partition quotas.
 """
 
@@ -20,7 +20,6 @@ from loomstat.functions.hashing import HASH_SPACE, hash_below, key_hash
 from loomstat.operators.tables import class_counts
 
 HISTOGRAM_BITS = 12
-BOUNDARY_ROWS = 100_000
 
 
 def sample_rows(df: DataFrame, fraction: float, seed: int = 0, key: str | None = None) -> DataFrame:
@@ -38,7 +37,7 @@ def _prefix_cut(rows: DataFrame, hcol: str, need: int) -> tuple[int, int, int]:
     Returns ``(lo, hi, before)``: the ``before`` rows with hash below ``lo``
     all belong to the prefix, and the boundary rows lie in ``[lo, hi)``.
     Each step is one aggregation into at most 4096 bins of the current
-    range, so a 32-bit range narrows to a small one in two or three steps.
+    range, so a 32-bit range narrows to a single hash in three steps.
     """
     lo, hi, before = 0, HASH_SPACE, 0
     while hi - lo > 1:
@@ -55,8 +54,6 @@ def _prefix_cut(rows: DataFrame, hcol: str, need: int) -> tuple[int, int, int]:
             running += b["count"]
         else:
             return hi, hi, running
-        if b["count"] <= BOUNDARY_ROWS:
-            break
     return lo, hi, before
 
 
@@ -83,7 +80,7 @@ def hash_prefix(df: DataFrame, key: str, purpose: str, seed: int, n: int) -> Dat
     """The ``n`` rows with the smallest ``(h(purpose), key)``, exactly.
 
     Rows below the boundary hash range are kept by a plain filter.  Inside
-    the narrow range, the counts per (hash, key) pair locate the exact cut;
+    it, which is one hash, the counts per key locate the exact cut;
     copies of the record at the cut are taken by per-partition quotas.
     """
     hashed = df.withColumn("_h", key_hash(purpose, seed, F.col(key)))

@@ -1,7 +1,7 @@
 """Classifier jobs over the labelled table.
 
 The complete rows are coded, balanced, split 80/20 by key hash and
-persisted once (``loomstat.operators.models.prepare``); each job then fits
+written once (``loomstat.operators.models.prepare``); each job then fits
 the presets it needs on the training side and scores the test side.
 """
 

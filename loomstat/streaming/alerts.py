@@ -1,144 +1,64 @@
-"""The InstanceDown rule evaluated on samples as they arrive.
-
-Samples later than the allowed lateness (``ingested_at - ts``) are ignored;
-the rest drive a per-series state machine (``applyInPandasWithState``)
-that buffers rows until the watermark makes them final, then walks them in
-time order and emits ``pending``, ``firing`` and ``resolved`` transitions.
-Because only final rows are processed, the transitions do not depend on
-how the input is cut into micro-batches.  State is checkpointed and
-expires once a series has no open run and nothing buffered.
-
-Transitions and per-batch progress go through ``foreachBatch`` into one
-folder per batch id, so a restart that replays a batch overwrites instead
-of doubling it.  A run resolved by silence is reported only once the
-stream has seen a selected sample at or after the resolution time.
-"""
+"""State changes of an alert rule over samples landed from a stream."""
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
-
-from loomstat.operators.series import series_key
-from loomstat.streaming.sources import above_watermark, start_with_partitions
-
-TRANSITION_SCHEMA = "instance string, lkey string, state string, ts timestamp"
-STATE_SCHEMA = ("buf_ts array<bigint>, buf_val array<double>, last_ts bigint, in_run boolean, "
-                "active bigint, fired boolean")
-
-
-def _better(old: float | None, new: float) -> float:
-    """Rows sharing a ts count once with the smallest value, NaN last."""
-    if old is None or (math.isnan(old) and not math.isnan(new)):
-        return new
-    if math.isnan(new):
-        return old
-    return min(old, new)
 
+from loomstat.operators import metrics as M
+from loomstat.streaming.landing import LATENESS_S, is_final
 
-def make_state_function(threshold: float, hold_s: float, gap_s: float):
-    hold, gap = int(hold_s * 1_000_000), int(gap_s * 1_000_000)
+#: Samples that the InstanceDown rule reads.
+SERVICES_UP = (("metric", "up"), ("job", "services"))
 
-    def advance(key, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        instance, lkey = key
-        if state.exists:
-            buf_ts, buf_val, last_ts, in_run, active, fired = state.get
-            buf = dict(zip(buf_ts, buf_val))
-        else:
-            buf, last_ts, in_run, active, fired = {}, None, False, None, False
-        seen = None
-        for pdf in frames:
-            for t, v in zip(pdf["ts_us"], pdf["value"]):
-                t = int(t)
-                buf[t] = _better(buf.get(t), float(v))
-                seen = t if seen is None else max(seen, t)
-        watermark = state.getCurrentWatermarkMs() * 1000
-        out = []
-        if seen is not None:
-            out.append(("seen", seen))
 
-        def start(t: int) -> None:
-            nonlocal in_run, active, fired, last_ts
-            in_run, active, last_ts, fired = True, t, t, False
-            out.append(("pending", t))
-            if hold <= 0:
-                fired = True
-                out.append(("firing", t))
+def rule_samples(matches=SERVICES_UP) -> Column:
+    """The condition that selects a rule's samples from the stream."""
+    condition = F.lit(True)
+    for column, value in matches:
+        condition = condition & (F.col(column) == value)
+    return condition
 
-        for t in sorted(k for k in buf if k < watermark):
-            v = buf.pop(t)
-            match = not math.isnan(v) and v < threshold
-            if in_run:
-                if match and t - last_ts <= gap:
-                    last_ts = t
-                    if not fired and t - active >= hold:
-                        fired = True
-                        out.append(("firing", t))
-                    continue
-                out.append(("resolved", t if t - last_ts <= gap else last_ts + gap))
-                in_run = False
-            if match:
-                start(t)
-        if in_run and watermark > last_ts + gap:
-            out.append(("resolved", last_ts + gap))
-            in_run = False
-        if in_run or buf:
-            due = min([*buf.keys(), *([last_ts + gap + 1] if in_run else [])])
-            state.update((list(buf.keys()), list(buf.values()), last_ts, in_run, active, fired))
-            state.setTimeoutTimestamp(max(due // 1000 + 1, watermark // 1000 + 1))
-        else:
-            state.remove()
-        yield pd.DataFrame({
-            "instance": [instance] * len(out), "lkey": [lkey] * len(out),
-            "state": [s for s, _ in out],
-            "ts": pd.to_datetime([t for _, t in out], unit="us", utc=True)})
 
-    return advance
+def alert_transitions(landed: DataFrame, alert: str = "InstanceDown", threshold: float = 1.0, hold_s: float = 300,
+                      gap_s: float = 300, ended: bool = False, lateness_s: float = LATENESS_S) -> DataFrame:
+    """``(alert, instance, labels, state, ts)``: when a series began to stay below
+    ``threshold`` (pending), had done so for ``hold_s`` (firing) and stopped (resolved).
 
-
-def transitions(samples: DataFrame, metric: str = "up", job: str = "services", threshold: float = 1.0,
-                hold_s: float = 300, gap_s: float = 300, lateness_s: float = 600,
-                watermark_s: float = 900) -> DataFrame:
-    """Streaming transitions (plus one ``seen`` progress row per series and
-    batch) of the rule ``metric{job} < threshold`` held ``hold_s``.
-
-    ``watermark_s`` must exceed ``lateness_s`` by at least the largest
-    amount a sample's ts can run ahead of its arrival, so that no counted
-    sample is dropped as late by the watermark.
+    A series silent for ``gap_s`` resolves.  Unless the stream has ``ended``,
+    changes that a late sample could still alter are left out.
     """
-    counted = samples.where(F.unix_micros("ingested_at") - F.unix_micros("ts") <= int(lateness_s * 1_000_000))
-    timed = counted.withWatermark("ts", f"{int(watermark_s)} seconds")
-    selected = timed.where(above_watermark((F.col("metric") == metric) & (F.col("job") == job)))
-    keyed = selected.select("instance", F.to_json(series_key(F.col("labels"))).alias("lkey"),
-                            "ts", F.unix_micros("ts").alias("ts_us"), "value")
-    return (keyed.groupBy("instance", "lkey")
-            .applyInPandasWithState(make_state_function(threshold, hold_s, gap_s), TRANSITION_SCHEMA,
-                                    STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout))
-
-
-def start_alert_stream(samples: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True,
-                       state_partitions: int | None = None, **rule):
-    """Start the stream writing transitions to ``out_dir/batch=<id>``, with
-    ``state_partitions`` partitions of per-series state."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_dir}/batch={batch_id}")
-
-    writer = transitions(samples, **rule).writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    return start_with_partitions(writer, samples.sparkSession, state_partitions)
-
-
-def alert_table(spark: SparkSession, out_dir: str, alert: str = "InstanceDown") -> DataFrame:
-    """The transitions written so far: ``(alert, instance, labels, state, ts)``.
-    Resolutions by silence later than the latest selected sample are held back."""
-    rows = spark.read.schema(TRANSITION_SCHEMA + ", batch bigint").parquet(out_dir)
-    top = rows.where(F.col("state") == "seen").select(F.max(F.unix_micros("ts"))).scalar()
-    kept = rows.where((F.col("state") != "seen") &
-                      ((F.col("state") != "resolved") | (F.unix_micros("ts") <= top)))
-    labels = F.map_from_entries(F.from_json("lkey", "array<struct<key:string,value:string>>"))
-    return kept.select(F.lit(alert).alias("alert"), "instance", labels.alias("labels"), "state", "ts")
+    runs = M.episodes(M.with_series(landed), ["instance", "_lk"], "<", threshold, hold_s, gap_s)
+    states = F.array(*[F.struct(F.lit(state).alias("state"), F.col(at).alias("ts"))
+                       for state, at in (("pending", "active_at"), ("firing", "fired_at"), ("resolved", "resolved_at"))])
+    changes = (runs.select(F.lit(alert).alias("alert"), "instance", F.map_from_entries("_lk").alias("labels"), F.inline(states))
+               .where("ts IS NOT NULL"))
+    return changes if ended else changes.where(is_final(F.col("ts"), landed, lateness_s))
+
+
+# Transitions of the InstanceDown runs over samples that arrived within ten minutes.
+ALERT_STREAM_SQL = """
+WITH sel AS (SELECT * FROM metric_samples WHERE metric = 'up' AND job = 'services'
+             AND epoch_us(ingested_at) - epoch_us(ts) <= 600000000),
+     s AS (SELECT instance, list_sort(map_entries(labels)) AS lk, ts, min(value) AS value FROM sel GROUP BY ALL),
+     t AS (SELECT max(ts) AS top FROM s),
+     f AS (SELECT *, coalesce(value < 1 AND lower(CAST(value AS VARCHAR)) <> 'nan', false) AS m FROM s),
+     g AS (SELECT *, lag(ts) OVER w AS pts, lag(m) OVER w AS pm, lead(ts) OVER w AS nts
+           FROM f WINDOW w AS (PARTITION BY instance, lk ORDER BY ts)),
+     h AS (SELECT *, CASE WHEN m AND NOT (coalesce(pm, false) AND epoch_us(ts) - epoch_us(pts) <= 300000000)
+                          THEN 1 ELSE 0 END AS st FROM g),
+     i AS (SELECT *, sum(st) OVER (PARTITION BY instance, lk ORDER BY ts ROWS UNBOUNDED PRECEDING) AS rid FROM h),
+     j AS (SELECT *, min(ts) OVER (PARTITION BY instance, lk, rid) AS act FROM i WHERE m),
+     r AS (SELECT instance, lk, act AS active_at,
+                  min(ts) FILTER (WHERE epoch_us(ts) - epoch_us(act) >= 300000000) AS fired_at,
+                  max(ts) AS last_ts, arg_max_null(nts, ts) AS nxt FROM j GROUP BY instance, lk, act),
+     e AS (SELECT instance, lk, active_at, fired_at,
+                  CASE WHEN nxt IS NOT NULL AND epoch_us(nxt) - epoch_us(last_ts) <= 300000000 THEN nxt
+                       WHEN last_ts + INTERVAL 300 SECOND <= (SELECT top FROM t) THEN last_ts + INTERVAL 300 SECOND
+                  END AS resolved_at FROM r)
+SELECT 'InstanceDown' AS alert, instance, map_from_entries(lk) AS labels, 'pending' AS state, active_at AS ts FROM e
+UNION ALL
+SELECT 'InstanceDown', instance, map_from_entries(lk), 'firing', fired_at FROM e WHERE fired_at IS NOT NULL
+UNION ALL
+SELECT 'InstanceDown', instance, map_from_entries(lk), 'resolved', resolved_at FROM e WHERE resolved_at IS NOT NULL
+"""

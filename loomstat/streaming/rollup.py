@@ -1,45 +1,39 @@
-"""Five-minute rollups of a sample stream, each window emitted once, when final.
-
-Samples later than the allowed lateness are ignored; the watermark sits
-beyond that lateness so no counted sample is dropped.  Each window keeps
-its samples, and when it closes, repeats of one series and ts count once
-with the value that arrived first.
-"""
+"""Window rollups of samples landed from a stream, each window once, when final."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loomstat.operators.series import series_key
-from loomstat.streaming.sources import above_watermark, start_with_partitions
-
-
-def window_rollup(samples: DataFrame, metric: str = "node_load1", window_s: int = 300,
-                  lateness_s: float = 600, watermark_s: float = 900) -> DataFrame:
-    """Per series (job, instance, label set) and window: non-NaN count, mean and max."""
-    counted = samples.where(F.unix_micros("ingested_at") - F.unix_micros("ts") <= int(lateness_s * 1_000_000))
-    timed = counted.withWatermark("ts", f"{int(watermark_s)} seconds")
-    sel = timed.where(above_watermark(F.col("metric") == metric)).withColumn("lkey", F.to_json(series_key(F.col("labels"))))
-    grouped = (sel.groupBy("job", "instance", "lkey", F.window("ts", f"{window_s} seconds").alias("w"))
-               .agg(F.collect_list(F.struct("ts", "ingested_at", "value")).alias("rows")))
-    ordered = F.array_sort("rows")
-    firsts = F.filter(ordered, lambda x, i: (i == 0) | (ordered[i - 1]["ts"] != x["ts"]))
-    values = F.transform(F.filter(firsts, lambda x: ~F.isnan(x["value"])), lambda x: x["value"])
-    n = F.size(values)
-    labels = F.map_from_entries(F.from_json("lkey", "array<struct<key:string,value:string>>"))
-    return grouped.select(
-        "job", "instance", labels.alias("labels"), F.col("w.start").alias("window_start"),
-        n.cast("bigint").alias("n"),
-        F.when(n > 0, F.aggregate(values, F.lit(0.0), lambda a, x: a + x) / n).alias("avg"),
-        F.when(n > 0, F.array_max(values)).alias("max"))
-
-
-def start_rollup_stream(samples: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True,
-                        state_partitions: int | None = None, **kw):
-    """Append closed windows to a Parquet table (exactly once through the file
-    sink's log), keeping window state in ``state_partitions`` partitions."""
-    writer = (window_rollup(samples, **kw).writeStream.format("parquet").outputMode("append")
-              .option("path", out_dir).option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    return start_with_partitions(writer, samples.sparkSession, state_partitions)
+from loomstat.functions.timeutil import MICROS
+from loomstat.operators import metrics as M
+from loomstat.streaming.landing import LATENESS_S, is_final
+
+
+def window_rollup(landed: DataFrame, window_s: int = 300, ended: bool = False, lateness_s: float = LATENESS_S) -> DataFrame:
+    """Per series (job, instance, label set) and window: non-NaN count, mean and max.
+
+    Repeats of one series and ts count once, with the value that arrived first.
+    Unless the stream has ``ended``, windows that can still get samples are left out.
+    """
+    windows = M.rollup(M.dedup_samples(landed), window_s).select(
+        "job", "instance", "labels", F.col("bucket_start").alias("window_start"), "n", "avg", "max")
+    if ended:
+        return windows
+    end = F.timestamp_micros(F.unix_micros("window_start") + window_s * MICROS)
+    return windows.where(is_final(end, landed, lateness_s))
+
+
+# Five-minute load windows over samples that arrived within ten minutes, first arrival per series and ts.
+STREAMING_METRIC_ROLLUP_SQL = """
+WITH c AS (SELECT * FROM metric_samples WHERE metric = 'node_load1'
+           AND epoch_us(ingested_at) - epoch_us(ts) <= 600000000),
+     d AS (SELECT *, row_number() OVER (PARTITION BY job, instance, list_sort(map_entries(labels)), ts
+                                        ORDER BY ingested_at, value) AS r FROM c),
+     f AS (SELECT job, instance, list_sort(map_entries(labels)) AS lk,
+                  make_timestamp(CAST(floor(epoch_us(ts) / 300e6) * 300e6 AS BIGINT)) AS ws,
+                  CASE WHEN lower(CAST(value AS VARCHAR)) <> 'nan' THEN value END AS v FROM d WHERE r = 1)
+SELECT job, instance, map_from_entries(lk) AS labels, timezone('UTC', ws) AS window_start,
+       count(v) AS n, avg(v) AS avg, max(v) AS max
+FROM f GROUP BY job, instance, lk, ws
+"""

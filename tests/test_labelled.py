@@ -62,15 +62,8 @@ def test_split_is_disjoint_complete_and_partition_free(spark, sf01):
 
 
 def test_hash_prefix_narrows_exactly(spark):
-    # many rows so that several histogram rounds run on a small boundary
     df = spark.range(0, 50_000).withColumnRenamed("id", "k")
-    sampling_boundary = sampling.BOUNDARY_ROWS
-    try:
-        sampling.BOUNDARY_ROWS = 3
-        got = sampling.hash_prefix(df, "k", "balance", 0, 777)
-        keys = {r["k"] for r in got.collect()}
-    finally:
-        sampling.BOUNDARY_ROWS = sampling_boundary
+    keys = {r["k"] for r in sampling.hash_prefix(df, "k", "balance", 0, 777).collect()}
     from loomstat.functions.hashing import key_hash
     want = (df.withColumn("h", key_hash("balance", 0, F.col("k"))).orderBy("h", "k").limit(777))
     assert keys == {r["k"] for r in want.collect()}

@@ -47,8 +47,7 @@ def saved(df: DataFrame, job: str) -> DataFrame:
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers of the session.
 
-    Jobs with Python functions (image codecs, the stateful alert stream)
-    call this once; the package is zipped on the driver and handed to
+    Jobs with Python functions, such as the image codecs, call this once; the package is zipped on the driver and handed to
     ``addPyFile``, which copies it to every executor.
     """
     app = spark.sparkContext.applicationId

@@ -203,3 +203,25 @@ def unseen_values(test: DataFrame, train: DataFrame, cols: Sequence[str] = FEATU
     seen = unpivot_as_text(train, [], cols).where(F.col("value").isNotNull()).distinct()
     probe = unpivot_as_text(test, [key], cols)
     return probe.join(seen, ["column_name", "value"], "left_anti").select(key, "column_name", "value")
+
+
+def value_drift(new: DataFrame, group: str, base: DataFrame, cols: Sequence[str] = FEATURES) -> DataFrame:
+    """How far the values of ``cols`` in each ``group`` of ``new`` have moved from ``base``.
+
+    Per group and column: ``n_rows``; ``n_unseen``, rows whose non-null value
+    ``base`` lacks; and ``drift``, half the sum of the differences between each
+    value's shares of both sides (0: same shares, 1: no common value).  Values
+    compare as exact text, null being one of them.  Only value counts are joined.
+    """
+    known = category_profile(base, cols).select(F.col("column_name").alias("_column"), F.col("value").alias("_value"),
+                                                F.col("share").alias("_base"))
+    counts = unpivot_as_text(new, [group], cols).groupBy(group, "column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    totals = new.groupBy(F.col(group).alias("_group")).agg(F.count(F.lit(1)).alias("n_rows"))
+    met = (counts.join(known, (F.col("column_name") == F.col("_column")) & F.col("value").eqNullSafe(F.col("_value")), "left")
+           .join(totals, F.col(group).eqNullSafe(F.col("_group"))))
+    before = F.coalesce("_base", F.lit(0.0))
+    # shares of base values that the group lacks are what its own values leave of 1
+    moved = F.sum(F.abs(F.col("n") / F.col("n_rows") - before) - before)
+    return met.groupBy(group, "column_name", "n_rows").agg(
+        F.coalesce(F.sum(F.when(F.col("_base").isNull() & F.col("value").isNotNull(), F.col("n"))), F.lit(0)).alias("n_unseen"),
+        F.greatest(F.lit(0.0), (1 + moved) / 2).alias("drift"))

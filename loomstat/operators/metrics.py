@@ -21,6 +21,9 @@ from loomstat.functions.timeutil import MICROS, floor_time, seconds_between, utc
 from loomstat.operators.series import condition_runs, series_key, with_neighbors
 
 SAMPLE_COLUMNS = ("metric", "job", "instance", "labels", "ts", "value", "ingested_at")
+#: Metrics behind the host dashboard.
+GAUGES = ("up", "node_load1", "node_memory_MemAvailable_bytes", "node_filesystem_avail_bytes")
+COUNTERS = ("node_cpu_seconds_total", "node_network_receive_bytes_total", "node_network_transmit_bytes_total")
 COMPARISONS = {"<": operator.lt, ">": operator.gt, "<=": operator.le, ">=": operator.ge, "==": operator.eq}
 
 
@@ -136,6 +139,34 @@ def counter_increase(samples: DataFrame, bucket_seconds: int = 300) -> DataFrame
                       "increase", (F.col("increase") / float(bucket_seconds)).alias("per_second"))
 
 
+def host_panels(samples: DataFrame, bucket_seconds: int = 300) -> DataFrame:
+    """Health, load, processor use, memory, disk and traffic per host (job and
+    instance) and bucket, from samples with one row per series and ts.
+
+    Counters are read as in :func:`counter_increase`.  A column is null where
+    the bucket has no sample, or no increase, for it.
+    """
+    sound = samples.where(~F.isnan("value"))
+    bucket = floor_time(F.col("ts"), bucket_seconds).alias("bucket_start")
+    gauges = (sound.where(F.col("metric").isin(*GAUGES))
+              .select("job", "instance", bucket, "metric", "value", F.lit(False).alias("idle")))
+    counted = with_neighbors(with_series(sound.where(F.col("metric").isin(*COUNTERS)))
+                             .select("metric", "job", "instance", "_lk", "ts", "value"), ["metric", "job", "instance", "_lk"], "ts", ["value"])
+    increase = (F.when(F.col("prev_ts").isNull(), F.lit(None)).when(F.col("value") >= F.col("prev_value"), F.col("value") - F.col("prev_value"))
+                .otherwise(F.col("value")))
+    idle = F.exists("_lk", lambda e: (e["key"] == "mode") & F.coalesce(e["value"] == "idle", F.lit(False)))
+    counters = counted.select("job", "instance", bucket, "metric", increase.alias("value"), idle.alias("idle"))
+    of = lambda metric, value=F.col("value"): F.when(F.col("metric") == metric, value)
+    busy = F.sum(of("node_cpu_seconds_total", F.when(F.col("idle") & F.col("value").isNotNull(), 0.0).otherwise(F.col("value"))))
+    return gauges.unionByName(counters).groupBy("job", "instance", "bucket_start").agg(
+        F.avg(of("up")).alias("health"), F.avg(of("node_load1")).alias("load1"),
+        (busy / F.nullif(F.sum(of("node_cpu_seconds_total")), F.lit(0.0))).alias("cpu_busy"),
+        F.avg(of("node_memory_MemAvailable_bytes")).alias("mem_available"),
+        F.min(of("node_filesystem_avail_bytes")).alias("disk_available"),
+        (F.sum(of("node_network_receive_bytes_total")) / float(bucket_seconds)).alias("receive_per_s"),
+        (F.sum(of("node_network_transmit_bytes_total")) / float(bucket_seconds)).alias("transmit_per_s"))
+
+
 def at_steps(samples: DataFrame, keys: Sequence[str], start: str, end: str, step_seconds: int = 60,
              lookback_seconds: int = 300) -> DataFrame:
     """Latest sample of each series at each step in ``[start, end]``, looking

@@ -19,10 +19,11 @@ from dataclasses import dataclass, field
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier, LinearSVC, RandomForestClassifier
-from pyspark.ml.feature import IndexToString, StringIndexer, StringIndexerModel, VectorIndexer
+from pyspark.ml.feature import IndexToString, OneHotEncoderModel, StringIndexer, StringIndexerModel, VectorIndexer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loomstat.functions.hashing import key_hash
 from loomstat.operators import features as feat
 from loomstat.operators import sampling
 from loomstat.session import saved
@@ -68,6 +69,7 @@ class Prepared:
 
     data: DataFrame
     codes: feat.CategoryCodes
+    encoder: OneHotEncoderModel
     slot_model: object
     label_model: StringIndexerModel
     key: str
@@ -96,6 +98,14 @@ class Prepared:
         vec = feat.assembler(self.codes).transform(hot)
         return self.slot_model.transform(vec)
 
+    def slots(self) -> list[tuple[str, str]]:
+        """Column and value that each position of ``features`` stands for."""
+        return [(c, value) for c, values in zip(self.codes.input_cols, self.codes.labels) for value in values[:-1]]
+
+    def with_features(self, model) -> PipelineModel:
+        """``model`` behind the fitted coding, so that it scores plain rows."""
+        return PipelineModel(stages=[*self.codes.model.stages, self.encoder, feat.assembler(self.codes), self.slot_model, model])
+
     def release(self) -> None:
         if self._training is not None:
             self._training.unpersist()
@@ -126,13 +136,13 @@ def prepare(rows: DataFrame, key: str, feature_cols: Sequence[str] = feat.FEATUR
     wanted = max(1, -(-balanced.count() // ROWS_PER_PARTITION))
     balanced = balanced.repartition(wanted, key)
     sided = balanced.withColumn("side", sampling.split_side(key, (0.8, 0.2), seed))
-    hot, _ = feat.one_hot(codes.transform(sided), codes)
+    hot, encoder = feat.one_hot(codes.transform(sided), codes)
     data = label_model.transform(slot_model.transform(feat.assembler(codes).transform(hot)))
     data = data.select(key, label, "side", "features", "indexed_features", "indexed_label",
                        F.col(label).cast("double").alias("label_value"))
     data = saved(data, "training-split")
     base.unpersist()
-    return Prepared(data, codes, slot_model, label_model, key, label, partitions or wanted)
+    return Prepared(data, codes, encoder, slot_model, label_model, key, label, partitions or wanted)
 
 
 def fit_preset(prep: Prepared, preset: Preset, seed: int = 0):
@@ -140,19 +150,50 @@ def fit_preset(prep: Prepared, preset: Preset, seed: int = 0):
 
 
 def fit_presets(prep: Prepared, presets: Sequence[Preset], seed: int = 0) -> dict[str, object]:
-    """Fit several presets on the same prepared split at once.
-
-    The fits are independent Spark jobs submitted from driver threads, so a
-    small solver job does not leave the rest of the cluster idle.
-    """
+    """Fit several presets on the same prepared split at once."""
     training = prep.training()
     try:
         training.count()
-        with ThreadPoolExecutor(max_workers=max(1, len(presets))) as pool:
-            futures = {p.name: pool.submit(estimator(p, seed).fit, training) for p in presets}
-            return {name: f.result() for name, f in futures.items()}
+        return _fit_all(training, presets, seed)
+    finally:
+        prep.release()
+
+
+def _fit_all(rows: DataFrame, presets: Sequence[Preset], seed: int) -> dict[str, object]:
+    """The fits are independent Spark jobs submitted from driver threads, so a
+    small solver job does not leave the rest of the cluster idle."""
+    with ThreadPoolExecutor(max_workers=max(1, len(presets))) as pool:
+        futures = {p.name: pool.submit(estimator(p, seed).fit, rows) for p in presets}
+        return {name: f.result() for name, f in futures.items()}
+
+
+def accuracies(prep: Prepared, models: dict[str, object], rows: DataFrame) -> dict[str, float]:
+    """Share of featurised ``rows`` that each fitted preset predicts correctly, in one
+    job; empty without rows."""
+    scored = None
+    for name, model in models.items():
+        part = score(prep, PRESET_BY_NAME[name], model, rows).select(
+            F.lit(name).alias("model"), F.col(prep.label).alias("_label"), "predicted_label")
+        scored = part if scored is None else scored.unionByName(part)
+    hit = F.when(F.col("_label").cast("string") == F.col("predicted_label"), 1.0).otherwise(0.0)
+    return {r["model"]: r["accuracy"] for r in scored.groupBy("model").agg(F.avg(hit).alias("accuracy")).collect()}
+
+
+def cross_validated_errors(prep: Prepared, presets: Sequence[Preset], folds: int = 5, seed: int = 0) -> dict[str, float]:
+    """Mean error of each preset over ``folds`` parts of the training side, each
+    scored by a model fitted on the others.  Rows go to folds by key hash; a fold
+    without rows has no error to add."""
+    training = prep.training()
+    fold = key_hash("fold", seed, F.col(prep.key)) % folds
+    errors: dict[str, list[float]] = {p.name: [] for p in presets}
+    try:
+        for k in range(folds):
+            models = _fit_all(training.where(fold != k), presets, seed)
+            for name, accuracy in accuracies(prep, models, training.where(fold == k)).items():
+                errors[name].append(1.0 - accuracy)
     finally:
         prep.release()
+    return {name: sum(e) / len(e) for name, e in errors.items() if e}
 
 
 def predicted_text(preset: Preset, labels: Sequence[str]) -> Column:
@@ -222,15 +263,7 @@ def compare_models(rows: DataFrame, key: str, feature_cols: Sequence[str] = feat
     n = {r["side"]: r["count"] for r in prep.data.groupBy("side").count().collect()}
     test = prep.side("test")
     models = fit_presets(prep, presets, seed)
-    scored = None
-    for preset in presets:
-        part = score(prep, preset, models[preset.name], test).select(
-            F.lit(preset.name).alias("model"), F.col(label).alias("_label"), "predicted_label")
-        scored = part if scored is None else scored.unionByName(part)
-    hit = F.when(F.col("_label").cast("string") == F.col("predicted_label"), 1.0).otherwise(0.0)
-    # all six scores in one job
-    scores = {r["model"]: r["accuracy"] for r in
-              scored.groupBy("model").agg(F.avg(hit).alias("accuracy")).collect()}
+    scores = accuracies(prep, models, test)
     report = [(p.name, n.get("train", 0), n.get("test", 0), scores.get(p.name),
                None if scores.get(p.name) is None else 1.0 - scores[p.name]) for p in presets]
     return rows.sparkSession.createDataFrame(

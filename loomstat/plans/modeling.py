@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from loomstat.operators import features as feat
 from loomstat.operators import models as M
 from loomstat.plans.labelled import KEY, UNDERSAMPLE_SQL, balanced, complete, hash_sql, with_side
+from loomstat.session import run_dir
 
 
 def _prepared(spark: SparkSession, tables_dir: str) -> M.Prepared:
@@ -59,6 +60,39 @@ def preset_confusion(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out
 
 
+def chosen_preset(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Choose a preset by five-fold cross-validation on the training side and
+    report its error on the test side, which has no part in the choice.
+
+    Writes the six-row report and, beside it in ``model``, the chosen model
+    fitted on the whole training side with its feature coding (a
+    ``PipelineModel``).  ``test_error`` is null for the other presets.
+    """
+    prep = _prepared(spark, tables_dir)
+    n_train = prep.side("train").count()
+    errors = M.cross_validated_errors(prep, M.PRESETS)
+    best = min((p for p in M.PRESETS if p.name in errors), key=lambda p: errors[p.name])
+    model = M.fit_preset(prep, best)
+    accuracy = M.accuracies(prep, {best.name: model}, prep.side("test")).get(best.name)
+    root = run_dir(spark, "preset_selection")
+    prep.with_features(model).write().save(f"{root}/model")
+    report = [(p.name, n_train, errors.get(p.name), p is best, 1.0 - accuracy if p is best and accuracy is not None else None)
+              for p in M.PRESETS]
+    spark.createDataFrame(report, "model string, n_train bigint, cv_error double, chosen boolean, test_error double") \
+        .coalesce(1).write.parquet(f"{root}/report")
+    return spark.read.parquet(f"{root}/report")
+
+
+def feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much each tree and forest preset relies on each feature value: its
+    share of the gini decrease, one row per preset and vector slot."""
+    prep = _prepared(spark, tables_dir)
+    models = M.fit_presets(prep, [p for p in M.PRESETS if p.family != "svm"])
+    rows = [(name, slot, column, value, float(share)) for name, model in models.items()
+            for slot, ((column, value), share) in enumerate(zip(prep.slots(), model.featureImportances.toArray()))]
+    return spark.createDataFrame(rows, "model string, slot int, column_name string, value string, importance double")
+
+
 def _high_label(df: DataFrame) -> DataFrame:
     """Label 1 when columna33 is exactly 'high', else 0: a label the
     one-hot features determine completely."""

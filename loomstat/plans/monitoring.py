@@ -327,11 +327,9 @@ def retained_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
     cutoff's day are deleted from the store, only the boundary day is
     rewritten, and the files of later days stay as they are.
     """
-    from loomstat.plans.store import read_store, write_store
-    data = samples(spark, tables_dir)
-    root = run_dir(spark, "retention")
-    store = write_store(data, f"{root}/store")
-    stored = read_store(spark, store, data)
+    from loomstat.plans.store import SampleStore
+    store = SampleStore(samples(spark, tables_dir), "retention")
+    stored = store.rows()
     cutoff = stored.select(M.retention_cutoff(stored).alias("at")).first()
     if cutoff is None:
         return stored.select(*M.SAMPLE_COLUMNS)
@@ -339,12 +337,9 @@ def retained_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
     boundary = stored.where(F.col("day") == utc_date(at))
     kept = saved(boundary.where(F.col("ts") >= at), "retention")
     expired = [r["day"] for r in stored.where(F.col("day") <= utc_date(at)).select("day").distinct().collect()]
-    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(store)
-    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    for day in expired:  # this run wrote the store
-        files.delete(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder, f"day={day}"), True)
-    kept.write.mode("append").partitionBy("day").parquet(store)
-    return read_store(spark, store, data).select(*M.SAMPLE_COLUMNS)
+    store.delete_days(expired)
+    kept.write.mode("append").partitionBy("day").parquet(store.path)
+    return store.rows().select(*M.SAMPLE_COLUMNS)
 
 
 RETENTION_SQL = f"""
@@ -353,6 +348,23 @@ WHERE ts >= (SELECT max(ts) FROM metric_samples) - INTERVAL 604800 SECOND
 """
 
 
+def store_upkeep(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Nightly upkeep of the stored samples: what expired, what was repeated and what stays, per day."""
+    from loomstat.plans.store import SampleStore
+    return SampleStore(samples(spark, tables_dir), "store_upkeep").upkeep()
+
+
+STORE_UPKEEP_SQL = f"""
+WITH s AS (SELECT CAST(timezone('UTC', ts) AS DATE) AS day, count(*) AS n_stored,
+                  count(*) FILTER (WHERE ts < (SELECT max(ts) FROM metric_samples) - INTERVAL 604800 SECOND) AS n_expired
+           FROM metric_samples GROUP BY ALL),
+     k AS (SELECT CAST(timezone('UTC', ts) AS DATE) AS day, count(*) AS n_kept FROM ({SAMPLE_DEDUP_SQL})
+           WHERE ts >= (SELECT max(ts) FROM metric_samples) - INTERVAL 604800 SECOND GROUP BY ALL)
+SELECT day, n_stored, n_expired, n_stored - n_expired - coalesce(n_kept, 0) AS n_repeated, coalesce(n_kept, 0) AS n_kept
+FROM s LEFT JOIN k USING (day)
+"""
+
+
 def up_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stretches where an up series has samples more than 30 s apart."""
     return M.gap_report(M.series_select(samples(spark, tables_dir), "up"), 30.0, 15.0)
@@ -403,6 +415,31 @@ FROM g WHERE pv IS NOT NULL GROUP BY job, instance, lk, 4
 """
 
 
+def host_dashboard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The table behind the host dashboard, written per host and five minutes."""
+    named = samples(spark, tables_dir).where(F.col("metric").isin(*M.GAUGES, *M.COUNTERS))
+    return saved(M.host_panels(M.dedup_samples(named)), "host_dashboard")
+
+
+HOST_DASHBOARD_SQL = f"""
+WITH d AS (SELECT metric, job, instance, list_sort(map_entries(labels)) AS lk, labels['mode'] AS mode, ts, value,
+                  timezone('UTC', make_timestamp(CAST(floor(epoch_us(ts) / 300e6) * 300e6 AS BIGINT))) AS bucket_start
+           FROM ({SAMPLE_DEDUP_SQL}) WHERE {NOT_NAN.format('value')} AND metric IN {(*M.GAUGES, *M.COUNTERS)}),
+     g AS (SELECT *, lag(value) OVER (PARTITION BY metric, job, instance, lk ORDER BY ts) AS pv FROM d),
+     i AS (SELECT *, CASE WHEN value >= pv THEN value - pv WHEN pv IS NOT NULL THEN value END AS inc FROM g),
+     c AS (SELECT *, metric = 'node_cpu_seconds_total' AS cpu FROM i)
+SELECT job, instance, bucket_start,
+       avg(value) FILTER (WHERE metric = 'up') AS health, avg(value) FILTER (WHERE metric = 'node_load1') AS load1,
+       sum(CASE WHEN mode = 'idle' AND inc IS NOT NULL THEN 0 ELSE inc END) FILTER (WHERE cpu)
+         / nullif(sum(inc) FILTER (WHERE cpu), 0) AS cpu_busy,
+       avg(value) FILTER (WHERE metric = 'node_memory_MemAvailable_bytes') AS mem_available,
+       min(value) FILTER (WHERE metric = 'node_filesystem_avail_bytes') AS disk_available,
+       sum(inc) FILTER (WHERE metric = 'node_network_receive_bytes_total') / 300 AS receive_per_s,
+       sum(inc) FILTER (WHERE metric = 'node_network_transmit_bytes_total') / 300 AS transmit_per_s
+FROM c GROUP BY job, instance, bucket_start
+"""
+
+
 def series_per_metric(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated number of distinct series of each metric."""
     return M.approx_series(samples(spark, tables_dir))
@@ -523,6 +560,19 @@ def scrape_duration_percentiles(spark: SparkSession, tables_dir: str) -> DataFra
     return S.duration_quantiles(log)
 
 
+def services_health(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 0/1 health series of the services targets, written by UTC day."""
+    log, targets = scrape_tables(spark, tables_dir)
+    folder = f"{run_dir(spark, 'health')}/health"
+    health = (S.target_health(log, targets.where(F.col("job") == "services"), 15, 5000)
+              .select("target_id", "instance", "ts", "value", utc_date(F.col("ts")).alias("day")))
+    health.write.mode("overwrite").partitionBy("day").parquet(folder)
+    return spark.read.schema(health.schema).parquet(folder).drop("day")
+
+
+HEALTH_SERIES_SQL = f"""SELECT target_id, instance, ts, value FROM ({_health_sql("AND job = 'services'")})"""
+
+
 def services_health_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Health series of the services targets and their InstanceDown episodes.
 
@@ -531,17 +581,9 @@ def services_health_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     fired_at, resolved_at)``.  A run is a stretch of consecutive down ticks;
     it resolves at the next healthy tick, or stays open at the last tick.
     """
-    log, targets = scrape_tables(spark, tables_dir)
-    root = run_dir(spark, "health_alerting")
-    health = S.target_health(log, targets.where(F.col("job") == "services"), 15, 5000)
-    (health.withColumn("day", utc_date(F.col("ts"))).write.mode("overwrite")
-     .partitionBy("day").parquet(f"{root}/health"))
-    stored = spark.read.parquet(f"{root}/health").drop("day")
-    flagged = stored.withColumn("_cond", M.comparison(F.col("value"), "<", 1.0))
+    flagged = services_health(spark, tables_dir).withColumn("_cond", M.comparison(F.col("value"), "<", 1.0))
     runs = condition_runs(flagged, ["target_id", "instance"], "ts", "_cond", HOLD_S, 15, None)
-    (runs.select("target_id", "instance", "active_at", "fired_at", "resolved_at")
-     .write.mode("overwrite").parquet(f"{root}/episodes"))
-    return spark.read.parquet(f"{root}/episodes")
+    return saved(runs.select("target_id", "instance", "active_at", "fired_at", "resolved_at"), "health_alerting")
 
 
 def parsed_scrape_samples(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -77,3 +77,28 @@ def test_csv_files_round_trip(spark, sf01):
     assert typed.exceptAll(rows).count() == 0 and rows.exceptAll(typed).count() == 0
     inferred = read_csv(spark, folder)
     assert inferred.columns == rows.columns and inferred.count() == rows.count()
+
+
+def test_rejected_lines_match_sql(spark, sf01, duck01, odd, duck_odd):
+    assert_same(C.rejected_export_lines(spark, sf01), duck01, C.REJECTED_LINES_SQL)
+    assert_same(C.rejected_export_lines(spark, odd), duck_odd, C.REJECTED_LINES_SQL)
+
+
+def test_rejected_lines_keep_their_text(spark):
+    header = ",".join(n for n, _ in csv_text.EXPORT_SCHEMA)
+    texts = [header, "1,a,2\r", " \t", "1,a,2,k,x,NA,1.5,a,b,c,1", "1,a,2,k,x,3,1.5,a,b,c,1,", "1,a,2,k,x,3,1.5,a,b,c,1"]
+    got = {r.line_no: (r.reason, r.text) for r in csv_text.rejected_lines(_lines(spark, texts)).collect()}
+    assert got == {2: ("too_few_fields", texts[1]), 4: ("bad_value", texts[3]), 5: ("too_many_fields", texts[4])}
+
+
+def test_drift_matches_sql(spark, sf01, duck01, odd, duck_odd):
+    assert_same(C.export_drift(spark, sf01), duck01, C.EXPORT_DRIFT_SQL)
+    assert_same(C.export_drift(spark, odd), duck_odd, C.EXPORT_DRIFT_SQL)
+
+
+def test_drift_runs_from_same_to_no_common_values(spark):
+    from loomstat.operators.features import value_drift
+    base = spark.createDataFrame([("a",), ("a",), ("b",), (None,)], "v string")
+    new = spark.createDataFrame([("same", v) for v in ("a", "a", "b", None)] + [("other", "A"), ("half", "a"), ("half", None)], "f string, v string")
+    got = {r.f: (r.n_rows, r.n_unseen, r.drift) for r in value_drift(new, "f", base, ["v"]).collect()}
+    assert got == {"same": (4, 0, 0.0), "other": (1, 1, 1.0), "half": (2, 0, 0.25)}

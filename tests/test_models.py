@@ -84,3 +84,25 @@ def test_unknown_and_null_values_are_flagged(spark):
     flagged = codes.flag_known(rows, "known")
     assert flagged.columns == ["s", "n", "known"]
     assert [r.known for r in flagged.collect()] == [True, False, False, False, False]
+
+
+def test_chosen_preset_is_reported_and_loads_again(spark, sf01):
+    from pyspark.ml import PipelineModel
+    report = modeling.chosen_preset(spark, sf01)
+    rows = report.collect()
+    best = [r for r in rows if r.chosen]
+    assert len(rows) == 6 and len(best) == 1 and best[0].cv_error == min(r.cv_error for r in rows)
+    assert all((r.test_error is None) != r.chosen for r in rows)
+    assert all(r.cv_error <= (0.30 if r.model.startswith("svm") else 0.20) for r in rows)
+    folder = report.inputFiles()[0].rsplit("/", 2)[0]
+    scored = PipelineModel.load(f"{folder}/model").transform(L.complete(spark, sf01))
+    assert scored.where("prediction IN (0, 1)").count() == L.complete(spark, sf01).count()
+
+
+def test_importance_sums_to_one_per_preset(spark, sf01):
+    rows = modeling.feature_importance(spark, sf01).collect()
+    for name in ("tree_1", "tree_2", "forest_1", "forest_2"):
+        own = [r for r in rows if r.model == name]
+        assert [r.slot for r in sorted(own, key=lambda r: r.slot)] == list(range(len(own)))
+        assert abs(sum(r.importance for r in own) - 1) < 1e-9 and min(r.importance for r in own) >= 0
+        assert max(own, key=lambda r: r.importance).column_name.startswith("columna")

@@ -259,3 +259,25 @@ def test_health_alerting_matches_sql_on_odd_rows(spark, odd, duck_odd):
 def test_streamed_health_statement_on_odd_rows(spark, odd, duck_odd):
     from loomstat.plans import streams
     assert_same(streams.streamed_target_health(spark, odd), duck_odd, P.STREAMING_TARGET_HEALTH_SQL)
+
+
+def test_health_series_matches_sql(spark, sf01, duck01, odd, duck_odd):
+    assert_same(P.services_health(spark, sf01), duck01, P.HEALTH_SERIES_SQL)
+    assert_same(P.services_health(spark, odd), duck_odd, P.HEALTH_SERIES_SQL)
+
+
+def test_host_dashboard_matches_sql(spark, sf01, duck01, odd, duck_odd):
+    assert_same(P.host_dashboard(spark, sf01), duck01, P.HOST_DASHBOARD_SQL)
+    assert_same(P.host_dashboard(spark, odd), duck_odd, P.HOST_DASHBOARD_SQL)
+
+
+def test_store_upkeep_matches_sql_and_ends(spark, sf01, duck01):
+    from loomstat.plans.store import SampleStore
+    samples = P.samples(spark, sf01)
+    store = SampleStore(samples, "upkeep_test")
+    assert_same(store.upkeep(), duck01, P.STORE_UPKEEP_SQL)
+    cutoff = "ts >= (SELECT max(ts) FROM metric_samples) - INTERVAL 604800 SECOND"
+    assert_same(store.rows().drop("day"), duck01, f"SELECT * FROM ({P.SAMPLE_DEDUP_SQL}) WHERE {cutoff}")
+    again = store.upkeep().collect()
+    assert again and all(r.n_stored == r.n_kept and not r.n_expired and not r.n_repeated for r in again)
+    assert SampleStore(samples.limit(0), "upkeep_test").upkeep().count() == 0

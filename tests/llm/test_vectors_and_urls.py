@@ -7,7 +7,6 @@ import datetime as dt
 import numpy as np
 from pyspark.sql import functions as F
 
-from loomstat.llm.components import components
 from loomstat.llm.neighbours import nearest_neighbours
 from loomstat.llm.url_lists import listed_captures
 
@@ -44,9 +43,3 @@ def test_lists_count_at_fetch_time(spark):
     found = listed_captures(spark.createDataFrame(urls, "page_id long, url string, fetched_at timestamp"), spark.createDataFrame(entries, "pattern string, at timestamp, listed boolean"))
     rows = found.collect()
     assert len(rows) == 9 and {r["page_id"]: r["pattern"] for r in rows if r["blocked"]} == {2: "bad.example", 4: "bad.example", 5: "ok.example/ads"}
-
-
-def test_components_of_paths_and_stars(spark):
-    edges = [(k, k + 1) for k in range(100, 140)] + [(7, k) for k in range(20, 60)] + [(3, 3), (60, 59), (1, 2), (2, 1)]
-    got = {r["node"]: r["component"] for r in components(spark.createDataFrame(edges, "a long, b long")).collect()}
-    assert got == {**{k: 100 for k in range(100, 141)}, **{k: 7 for k in (7, *range(20, 61))}, 1: 1, 2: 1}

@@ -53,7 +53,20 @@ class ItemIndex:
     longest: int
 
 
-def build_index(ids: list[int], questions: list[str | None], answers: list[str | None], k1: float = 1.2, b: float = 0.75) -> ItemIndex:
+def _common_terms(held: np.ndarray, starts: np.ndarray, item: np.ndarray, weight: np.ndarray, items: int, most: float) -> tuple[np.ndarray, float]:
+    """Terms of many items that together carry at most ``most`` of any item's weight, and the most they carry."""
+    common, carried = np.zeros(len(held), dtype=bool), np.zeros(items)
+    many = np.flatnonzero(held > max(2, items // 20))
+    for term in many[np.argsort(-held[many], kind="stable")].tolist():
+        own = slice(starts[term], starts[term + 1])
+        total = carried[item[own]] + weight[own]
+        if total.max() <= most:
+            common[term], carried[item[own]] = True, total
+    return common, float(carried.max(initial=0.0))
+
+
+def build_index(ids: list[int], questions: list[str | None], answers: list[str | None], threshold: float, k1: float = 1.2,
+                b: float = 0.75) -> ItemIndex:
     texts = [split_words(pa.array(part, pa.string()), IS_LETTER) for part in (questions, answers)]
     parts = [[h[a:z] for a, z in zip(w.first[:-1].tolist(), w.first[1:].tolist())] for w in texts for h in [w.hashes(lower=True)]]
     words = [np.concatenate(pair) for pair in zip(*parts)]
@@ -67,9 +80,9 @@ def build_index(ids: list[int], questions: list[str | None], answers: list[str |
     weight = rarity[term] * counts * (k1 + 1) / (counts + k1 * (1 - b + b * lengths[item] / max(1.0, lengths.mean() if len(words) else 1)))
     weight /= np.bincount(item, weight, len(words))[item] if len(words) else 1
     starts = np.searchsorted(term, np.arange(len(terms) + 1))
-    # terms of many items add little: one bound on all of them together serves every passage
-    common = held > max(2, len(words) // 20)
-    common_most = float(np.bincount(item, weight * common[term], len(words)).max()) if len(words) else 0.0
+    # one bound on all common terms together serves every passage; they stay well below the threshold,
+    # so whatever reaches it holds a rare term too
+    common, common_most = _common_terms(held, starts, item, weight, len(words), threshold / 2)
     new = np.ones(len(term), dtype=bool)
     new[1:] = (term[1:] != term[:-1]) | (item[1:] // BLOCK_ITEMS != item[:-1] // BLOCK_ITEMS)
     first = np.flatnonzero(new)
@@ -166,7 +179,7 @@ def contaminated_documents(docs: DataFrame, items: DataFrame, question: Column,
     found = None
     for share in range(shares):
         rows = parts.where(F.pmod(F.xxhash64("item_id"), F.lit(shares)) == share).orderBy("item_id", "question").collect()
-        index = build_index([r[0] for r in rows], [r[1] for r in rows], [r[2] for r in rows])
+        index = build_index([r[0] for r in rows], [r[1] for r in rows], [r[2] for r in rows], threshold)
         hits = texts.mapInArrow(_search(index, threshold, overlap), "_key long, id long, item_id long, score double, "
                                 "question_overlap double, answer_overlap double, passage_start long")
         found = hits if found is None else found.unionAll(hits)

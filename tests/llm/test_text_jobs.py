@@ -157,6 +157,20 @@ def test_benchmark_items_are_found(spark, docs):
     assert {(r["doc_id"], r["item_id"]) for r in found.collect()} == {(k, k) for k in range(20)}
 
 
+def test_items_of_common_words_alone_are_found(spark):
+    """One invented text under three ids, and short questions from one template."""
+    rng = random.Random(6)
+    text = lambda n: " ".join("".join(rng.choices("aeioubcdfg", k=5)) for _ in range(n))
+    same = text(20)
+    template = ["what is the sum of one and two", "what is the sum of two and one", "what is the one and two sum of"]
+    items = [(k, same) for k in range(3)] + [(10 + k, t) for k, t in enumerate(template)] + [(20 + k, text(20)) for k in range(20)]
+    docs = [(1, f"{text(50)} {same} {text(50)}"), (2, f"{text(40)} {template[0]} {text(9)}"), (3, text(200))]
+    found = contamination.benchmark_matches(spark.createDataFrame(docs, "doc_id long, text string"),
+                                            spark.createDataFrame(items, "item_id long, text string"))
+    got = {(r["doc_id"], r["item_id"]) for r in found.collect()}
+    assert {(1, 0), (1, 1), (1, 2), (2, 10)} <= got and all(doc < 3 for doc, _ in got)
+
+
 def test_toxic_sentences_are_learned_from_document_labels(spark):
     """Invented words; 'zorg' stands for an insult."""
     rng = random.Random(9)

@@ -28,12 +28,16 @@ NAMES = {
     ("m", "cyrillic"): "Антон Борис Виктор Глеб Денис Егор Иван Кирилл Лев Максим Никита Олег Павел Роман Семён".split(),
     ("f", "cyrillic"): "Анна Белла Вера Галина Дарья Елена Жанна Инна Клара Лидия Мария Нина Ольга Полина Раиса".split(),
 }
+#: What may follow a phone number after a space and is no group of it: an address, a secret or a card number.
+OTHER = r"[\w.+-]+@[\w-]|(?:\d{1,3}\.){3}\d|[0-9a-fA-F]{40}(?![0-9a-fA-F])|\d{4}(?:[ -]?\d{4}){3}(?!\w)"
 PATTERN = re.compile("|".join((
     r"(?P<email>[\w.+-]+@[\w-]+(?:\.[\w-]+)+)",
     r"(?P<ip>(?<![\w.])(?:\d{1,3}\.){3}\d{1,3}(?![\w.]*\w))",
-    r"(?P<phone>\+\d{1,3}[ -]?\(?\d{2,4}\)?(?:[ -]?\d{2,4}){2,3}(?!\d))",
+    # numbers under +1 have ten more digits; others have two or three groups after the area code
+    r"(?P<phone>\+1[ -]?(?:\(\d{3}\)|\d{3})[ -]?\d{3}[ -]?\d{4}(?!\d)"
+    rf"|\+\d{{1,3}}[ -]?\(?\d{{2,4}}\)?(?:[ -]?\d{{2,4}}(?!\.\d)){{2}}(?:[ -]?(?!{OTHER})\d{{2,4}}(?!\.\d))?(?!\d))",
     r"(?P<card>(?<![\w.])\d{4}(?:[ -]?\d{4}){3}(?!\w))",
-    r"(?P<secret>(?<![0-9a-fA-F])[0-9a-f]{40}(?![0-9a-fA-F]))",
+    r"(?P<secret>(?<![0-9a-fA-F])[0-9a-fA-F]{40}(?![0-9a-fA-F]))",
     rf"(?<=\b)(?:(?:{TITLES['m']})\.? (?P<man>[^\W\d_]+)|(?:{TITLES['f']})\.? (?P<woman>[^\W\d_]+))",
 )))
 
@@ -51,7 +55,7 @@ def surrogate(key: bytes, kind: str, entity: str, turn: int = 0) -> str:
 
     A name keeps its gender and script; an address keeps a reserved domain; numbers of an IP address stay under 256.
     """
-    draws = _draws(key, kind, entity, turn)
+    draws = _draws(key, kind, entity.lower() if kind == "secret" else entity, turn)
     pick = lambda n: (next(draws) << 16 | next(draws) << 8 | next(draws)) % n
     if kind in ("man", "woman"):
         script = "cyrillic" if re.match(r"[Ѐ-ӿ]", entity) else "latin"
@@ -60,9 +64,12 @@ def surrogate(key: bytes, kind: str, entity: str, turn: int = 0) -> str:
         return name.upper() if entity.isupper() and len(entity) > 1 else name
     if kind == "ip":
         return ".".join(str(pick(256)) for _ in range(4))
-    letters = "0123456789abcdef" if kind == "secret" else "abcdefghijklmnopqrstuvwxyz"
+    if kind == "secret":  # one value in either case keeps one surrogate
+        drawn = ["0123456789abcdef"[pick(16)] for _ in entity]
+        return "".join(d.upper() if c.isupper() or entity.isupper() else d for c, d in zip(entity, drawn))
+    letters = "abcdefghijklmnopqrstuvwxyz"
     local, at, _ = entity.partition("@")
-    drawn = "".join(str(pick(10)) if c.isdigit() and kind != "secret" else letters[pick(len(letters))] if c.isalnum() else c for c in local)
+    drawn = "".join(str(pick(10)) if c.isdigit() else letters[pick(len(letters))] if c.isalnum() else c for c in local)
     # short local parts leave few choices, so later turns add a letter
     return drawn + ("".join(letters[pick(26)] for _ in range(turn)) + "@mail.example" if at else "")
 

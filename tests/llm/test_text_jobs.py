@@ -218,6 +218,21 @@ def test_surrogates_are_distinct_and_consistent(spark):
     assert [got[k] for k in (63, 64, 65)] == ["nothing", "", None]
 
 
+def test_secrets_of_either_case_and_phones_before_other_numbers(spark):
+    """All personal data here is made up for the test."""
+    secret, phones = "0a1b2c3d4e" * 4, ["+1 (826) 555-0181", "+49 (30) 5550-1234"]
+    after = ["", " 190.137.223.204", " 4111 1111 1111 1111", f" {secret}", " 12bob@corp.example", " 42 times"]
+    texts = [f"{phones[0]}{x}" for x in after] + [f"{phones[1]}{x}" for x in after[:-1]] + [secret, secret.upper()]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = [r["text"] for r in surrogates.replace_personal_data(docs, b"key").orderBy("doc_id").collect()]
+    for k, phone in ((0, phones[0]), (6, phones[1])):
+        assert len({t[:len(phone)] for t in got[k:k + 5]}) == 1 and got[k] != phone
+        assert re.fullmatch(r" \d+\.\d+\.\d+\.\d+", got[k + 1][len(phone):]) and "137.223" not in got[k + 1]
+        assert "1111" not in got[k + 2] and got[k + 3][len(phone) + 1:] == got[-2] and "bob" not in got[k + 4]
+    assert got[5] == f"{got[0]} 42 times"
+    assert re.fullmatch("[0-9A-F]{40}", got[-1]) and got[-1].lower() == got[-2] != secret
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     items = spark.createDataFrame([], "item_id long, text string")

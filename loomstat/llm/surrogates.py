@@ -28,6 +28,13 @@ NAMES = {
     ("m", "cyrillic"): "Антон Борис Виктор Глеб Денис Егор Иван Кирилл Лев Максим Никита Олег Павел Роман Семён".split(),
     ("f", "cyrillic"): "Анна Белла Вера Галина Дарья Елена Жанна Инна Клара Лидия Мария Нина Ольга Полина Раиса".split(),
 }
+LOWER = "".join(c for c in map(chr, range(0x2000)) if c.islower())
+#: A word that starts with a capital or a letter without case, but for the English "I".
+CAPITALISED = rf"(?!I\b(?!\.))(?![{LOWER}])[^\W\d_]+"
+PARTICLE = r"(?:(?:van|von|vom|der|den|de|del|della|di|da|dos|du|la|le|ter|ten|zu|zur|bin|ibn|al|el|y|af|av) |(?:d|l|al|el)['’-])"
+#: All capitalised words in a row, with particles and initials between them; else the one word that follows the title.
+NAME = (rf"{PARTICLE}*{CAPITALISED}(?:(?:(?<=\b[^\W\d_])\. ?| |['’-]){PARTICLE}*(?!(?:{TITLES['m']}|{TITLES['f']})\b){CAPITALISED})*"
+        r"|[^\W\d_]+")
 #: What may follow a phone number after a space and is no group of it: an address, a secret or a card number.
 OTHER = r"[\w.+-]+@[\w-]|(?:\d{1,3}\.){3}\d|[0-9a-fA-F]{40}(?![0-9a-fA-F])|\d{4}(?:[ -]?\d{4}){3}(?!\w)"
 PATTERN = re.compile("|".join((
@@ -38,8 +45,12 @@ PATTERN = re.compile("|".join((
     rf"|\+\d{{1,3}}[ -]?\(?\d{{2,4}}\)?(?:[ -]?\d{{2,4}}(?!\.\d)){{2}}(?:[ -]?(?!{OTHER})\d{{2,4}}(?!\.\d))?(?!\d))",
     r"(?P<card>(?<![\w.])\d{4}(?:[ -]?\d{4}){3}(?!\w))",
     r"(?P<secret>(?<![0-9a-fA-F])[0-9a-fA-F]{40}(?![0-9a-fA-F]))",
-    rf"(?<=\b)(?:(?:{TITLES['m']})\.? (?P<man>[^\W\d_]+)|(?:{TITLES['f']})\.? (?P<woman>[^\W\d_]+))",
+    rf"(?<=\b)(?:(?:{TITLES['m']})\.? (?P<man>{NAME})|(?:{TITLES['f']})\.? (?P<woman>{NAME}))",
 )))
+#: The O of O'Brien stays.
+PART = re.compile(rf"(?<![^\W\d_])(?!\w['’]){CAPITALISED}")
+#: Also finds words that may be part of a name given elsewhere in the text; a single letter only as an initial.
+PATTERN_WITH_PARTS = re.compile(rf"{PATTERN.pattern}|(?P<part>(?<!\w){CAPITALISED}(?!\w)(?:(?<=\w\w)|(?=\. ?\w)))")
 
 
 def _draws(key: bytes, kind: str, entity: str, turn: int) -> Iterator[int]:
@@ -74,10 +85,60 @@ def surrogate(key: bytes, kind: str, entity: str, turn: int = 0) -> str:
     return drawn + ("".join(letters[pick(26)] for _ in range(turn)) + "@mail.example" if at else "")
 
 
+def _parts(name: str) -> list[re.Match]:
+    """The words of a name that are replaced: the capitalised ones, or all of a name without any."""
+    return list(PART.finditer(name)) or [re.match(".+", name)]
+
+
+def _known_as(word: str) -> str:
+    """The form under which a word of a name has its surrogate, the same for SMITH and Smith."""
+    return word if word[0] in LOWER else word.capitalize()
+
+
+def _entities_of(text: str) -> Iterator[tuple[str, str]]:
+    for m in PATTERN.finditer(text):
+        if m.lastgroup in ("man", "woman"):
+            yield from ((m.lastgroup, _known_as(part[0])) for part in _parts(m[m.lastgroup]))
+        else:
+            yield m.lastgroup, m[m.lastgroup]
+
+
+def _with_surrogates(text: str, known: dict[tuple[str, str], str]) -> tuple[str, int]:
+    """The text with its entities replaced, and their number.
+
+    Words of a name after a title are replaced wherever they recur.  One that a man and a woman share goes with
+    the name it stands in, and alone with the first of them.
+    """
+    kinds: dict[str, str] = {}
+    for kind, entity in _entities_of(text):
+        if kind in ("man", "woman") and entity[0] not in LOWER:
+            kinds.setdefault(entity, kind)
+    out, done, found, last, last_kind = [], 0, 0, 0, ""
+    for m in (PATTERN_WITH_PARTS if kinds else PATTERN).finditer(text):
+        kind, (start, stop) = m.lastgroup, m.span(m.lastgroup)
+        if kind not in ("man", "woman", "part"):
+            pieces = [(start, stop, known[kind, m[kind]])]
+        else:
+            pieces = []
+            for part in _parts(m[kind]):
+                word, own = _known_as(part[0]), kind
+                if kind == "part":
+                    own = last_kind if text[last:start] in (" ", ". ", "-") and (last_kind, word) in known else kinds.get(word)
+                    if own is None:
+                        continue
+                new = known[own, word]
+                pieces.append((start + part.start(), start + part.end(), new.upper() if part[0].isupper() and len(part[0]) > 1 else new))
+                last, last_kind = start + part.end(), own
+        for a, z, new in pieces:
+            out += text[done:a], new
+            done, found = z, found + 1
+    return "".join(out) + text[done:], found
+
+
 def _entities(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        rows = [(key, m.lastgroup, m[m.lastgroup]) for key, text in zip(batch.column("_key").to_pylist(), batch.column("text"))
-                for m in PATTERN.finditer(text.as_py() or "")]
+        rows = [(key, *entity) for key, text in zip(batch.column("_key").to_pylist(), batch.column("text"))
+                for entity in _entities_of(text.as_py() or "")]
         if rows:
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*set(rows))], names=["_key", "kind", "entity"])
 
@@ -118,10 +179,7 @@ def _replace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for text, pairs in zip(batch.column("text").to_pylist(), batch.column("pairs").to_pylist()):
             known, found = {(p["kind"], p["entity"]): p["surrogate"] for p in pairs or ()}, 0
             if known:
-                def put(m: re.Match) -> str:
-                    start, stop = (x - m.start() for x in m.span(m.lastgroup))
-                    return m[0][:start] + known[m.lastgroup, m[m.lastgroup]] + m[0][stop:]
-                text, found = PATTERN.subn(put, text)
+                text, found = _with_surrogates(text, known)
             texts.append(text)
             counts.append(found)
         yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(texts, pa.string()), pa.array(counts, pa.int64())], names=["id", "text", "n_replaced"])
@@ -129,7 +187,7 @@ def _replace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def replace_personal_data(docs: DataFrame, key: bytes, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id_col, text, n_replaced`` with all e-mail and IP addresses, phone and card numbers, secrets and
-    names after a title replaced.  Null and empty texts stay as they are."""
+    names after a title replaced, the latter wherever their words recur in the text.  Null and empty texts stay as they are."""
     ship_package(docs.sparkSession)
     rows = docs.select(F.xxhash64(id_col, text_col).alias("_key"), F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
     entities = saved(rows.select("_key", "text").mapInArrow(_entities, "_key long, kind string, entity string").distinct(), "surrogates")

@@ -233,6 +233,22 @@ def test_secrets_of_either_case_and_phones_before_other_numbers(spark):
     assert re.fullmatch("[0-9A-F]{40}", got[-1]) and got[-1].lower() == got[-2] != secret
 
 
+def test_whole_names_are_replaced_wherever_they_recur(spark):
+    """All names here are made up for the test."""
+    texts = ["Mr. John Smith came. Smith left, then John Smith's dog. SMITH!", "Mr Smith", "Smith and John without a title",
+             "Herr Ludwig van Beethoven, Beethoven", "Miss the train. The end", "Mrs. Jane Smith, Mr. John Smith, Jane Smith",
+             "Mr. J. O'Brien. O'Brien, I think"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = [r["text"] for r in surrogates.replace_personal_data(docs, b"key").orderBy("doc_id").collect()]
+    first, last = re.match(r"Mr\. (\w+) (\w+) came", got[0]).groups()
+    assert {first, last}.isdisjoint({"John", "Smith"}) and first != last
+    assert got[0] == f"Mr. {first} {last} came. {last} left, then {first} {last}'s dog. {last.upper()}!"
+    assert got[1] == f"Mr {last}" and got[2] == texts[2]
+    assert re.fullmatch(r"Herr (?!Ludwig)\w+ van (?!Beeth)(\w+), \1", got[3]) and got[4].endswith(" train. The end")
+    assert re.fullmatch(rf"Mrs\. (?!Jane)(\w+ (?!Smith)\w+), Mr\. {first} {last}, \1", got[5])
+    assert re.fullmatch(r"Mr\. (?!J)\w+\. O'(?!Brien)(\w+)\. O'\1, I think", got[6])
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     items = spark.createDataFrame([], "item_id long, text string")

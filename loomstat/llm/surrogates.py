@@ -68,10 +68,10 @@ def surrogate(key: bytes, kind: str, entity: str, turn: int = 0) -> str:
     """
     draws = _draws(key, kind, entity.lower() if kind == "secret" else entity, turn)
     pick = lambda n: (next(draws) << 16 | next(draws) << 8 | next(draws)) % n
-    if kind in ("man", "woman"):
+    if kind in ("man", "woman"):  # each turn adds a name, so there are enough for any number of people
         script = "cyrillic" if re.match(r"[Ѐ-ӿ]", entity) else "latin"
         names = NAMES["m" if kind == "man" else "f", script]
-        name = names[pick(len(names))] + "".join(names[pick(len(names))].lower() for _ in range(min(turn, 3)))
+        name = names[pick(len(names))] + "".join(names[pick(len(names))].lower() for _ in range(turn))
         return name.upper() if entity.isupper() and len(entity) > 1 else name
     if kind == "ip":
         return ".".join(str(pick(256)) for _ in range(4))

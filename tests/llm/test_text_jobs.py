@@ -249,6 +249,14 @@ def test_whole_names_are_replaced_wherever_they_recur(spark):
     assert re.fullmatch(r"Mr\. (?!J)\w+\. O'(?!Brien)(\w+)\. O'\1, I think", got[6])
 
 
+def test_surrogates_suffice_for_many_names(spark):
+    """60,000 invented Cyrillic names, more than up to four of 15 given names in a row can tell apart."""
+    letters = F.translate(F.format_string("%05d", "id"), string.digits, "абвгдежзик")
+    names = spark.range(60_000).select(F.lit("woman").alias("kind"), F.concat(F.lit("Ю"), letters).alias("entity"))
+    got = surrogates.assign_surrogates(names, b"key", most_turns=12)
+    assert got.agg(F.count("*"), F.countDistinct("entity"), F.countDistinct("surrogate")).first() == (60_000,) * 3
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     items = spark.createDataFrame([], "item_id long, text string")

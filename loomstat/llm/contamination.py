@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from loomstat.llm.toxicity import IS_LETTER
 from loomstat.llm.words import split_words, text_slices, window_hashes
-from loomstat.session import ship_package
+from loomstat.session import saved, ship_package
 from loomstat.sources.tables import read_table
 
 BLOCK_ITEMS = 8
@@ -65,10 +65,47 @@ def _common_terms(held: np.ndarray, starts: np.ndarray, item: np.ndarray, weight
     return common, float(carried.max(initial=0.0))
 
 
-def build_index(ids: list[int], questions: list[str | None], answers: list[str | None], threshold: float, k1: float = 1.2,
-                b: float = 0.75) -> ItemIndex:
-    texts = [split_words(pa.array(part, pa.string()), IS_LETTER) for part in (questions, answers)]
-    parts = [[h[a:z] for a, z in zip(w.first[:-1].tolist(), w.first[1:].tolist())] for w in texts for h in [w.hashes(lower=True)]]
+def _item_words(questions: pa.Array, answers: pa.Array) -> list[list[np.ndarray]]:
+    """Word hashes of each question and of each answer."""
+    texts = [split_words(part, IS_LETTER) for part in (questions, answers)]
+    return [[h[a:z] for a, z in zip(w.first[:-1].tolist(), w.first[1:].tolist())] for w in texts for h in [w.hashes(lower=True)]]
+
+
+@dataclass
+class Benchmark:
+    """Figures of all items: their number, mean length in words, and how many hold each of ``terms`` (ascending)."""
+
+    items: int
+    mean_length: float
+    terms: np.ndarray
+    held: np.ndarray
+
+
+def _item_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per item a row with its length and no term, and one for each of its terms."""
+    for batch in batches:
+        words = [np.concatenate(pair) for pair in zip(*_item_words(batch.column("question"), batch.column("answer")))]
+        if words:
+            own = [np.unique(w) for w in words]
+            terms = pa.concat_arrays([pa.nulls(len(words), pa.int64()), pa.array(np.concatenate(own).view(np.int64))])
+            lengths = np.concatenate(([len(w) for w in words], np.zeros(len(terms) - len(words)))).astype(np.int64)
+            item = np.concatenate((np.arange(len(words)), np.repeat(np.arange(len(words)), [len(w) for w in own])))
+            yield pa.RecordBatch.from_arrays([batch.column("share").take(pa.array(item)), terms, pa.array(lengths)], names=["share", "term", "words"])
+
+
+def _benchmark(terms: DataFrame, share: int) -> Benchmark:
+    """Figures of all items for the terms of one share."""
+    rows = terms.where(F.col("term").isNull() | F.array_contains("shares", share)).select("term", "held", "words").orderBy("term").toArrow()
+    term, held, words = (rows.column(c).combine_chunks() for c in ("term", "held", "words"))  # the row without a term comes first
+    hashes, held = np.asarray(term[1:]).view(np.uint64), np.asarray(held)
+    order = np.argsort(hashes)
+    return Benchmark(int(held[0]), words[0].as_py() / int(held[0]), hashes[order], held[1:][order])
+
+
+def build_index(ids: list[int], questions: list[str | None], answers: list[str | None], threshold: float,
+                benchmark: Benchmark | None = None, k1: float = 1.2, b: float = 0.75) -> ItemIndex:
+    """``benchmark`` has the figures of all items where these are a share of them."""
+    parts = _item_words(pa.array(questions, pa.string()), pa.array(answers, pa.string()))
     words = [np.concatenate(pair) for pair in zip(*parts)]
     lengths = np.array([len(w) for w in words], dtype=np.int64)
     item = np.repeat(np.arange(len(words)), lengths)
@@ -76,8 +113,10 @@ def build_index(ids: list[int], questions: list[str | None], answers: list[str |
     keys, counts = np.unique(term * max(1, len(words)) + item, return_counts=True)
     term, item = keys // max(1, len(words)), keys % max(1, len(words))
     held = np.bincount(term, minlength=len(terms))
-    rarity = np.log1p((len(words) - held + 0.5) / (held + 0.5))
-    weight = rarity[term] * counts * (k1 + 1) / (counts + k1 * (1 - b + b * lengths[item] / max(1.0, lengths.mean() if len(words) else 1)))
+    whole = benchmark or Benchmark(len(words), lengths.mean() if len(words) else 1, terms, held)
+    all_held = whole.held[np.searchsorted(whole.terms, terms)]
+    rarity = np.log1p((whole.items - all_held + 0.5) / (all_held + 0.5))
+    weight = rarity[term] * counts * (k1 + 1) / (counts + k1 * (1 - b + b * lengths[item] / max(1.0, whole.mean_length)))
     weight /= np.bincount(item, weight, len(words))[item] if len(words) else 1
     starts = np.searchsorted(term, np.arange(len(terms) + 1))
     # one bound on all common terms together serves every passage; they stay well below the threshold,
@@ -169,17 +208,22 @@ def contaminated_documents(docs: DataFrame, items: DataFrame, question: Column,
 
     ``threshold`` is the BM25 score over the item's score for its own text, and
     ``overlap`` the share of word trigrams found.  ``items`` is read in shares of about
-    ``index_items``, each an index that every task holds and one pass over ``docs``, with term
-    statistics of that share.  Items and texts without words match nothing.
+    ``index_items``, each an index that every task holds and one pass over ``docs``; term
+    statistics are those of all items.  Items and texts without words match nothing.
     """
     ship_package(docs.sparkSession)
     texts = docs.select(F.xxhash64(id_col, text_col).alias("_key"), F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
     parts = items.select("item_id", question.alias("question"), answer.alias("answer")).where("item_id IS NOT NULL").dropDuplicates()
     shares = max(1, -(-parts.count() // index_items))
+    parts = parts.withColumn("share", F.pmod(F.xxhash64("item_id"), F.lit(shares)).cast("int"))
+    if shares > 1:
+        terms = saved(parts.select("share", "question", "answer").mapInArrow(_item_terms, "share int, term long, words long")
+                      .groupBy("term").agg(F.count("*").alias("held"), F.sum("words").alias("words"), F.collect_set("share").alias("shares")), "item-terms")
     found = None
     for share in range(shares):
-        rows = parts.where(F.pmod(F.xxhash64("item_id"), F.lit(shares)) == share).orderBy("item_id", "question").collect()
-        index = build_index([r[0] for r in rows], [r[1] for r in rows], [r[2] for r in rows], threshold)
+        rows = parts.where(F.col("share") == share).orderBy("item_id", "question").collect()
+        index = build_index([r[0] for r in rows], [r[1] for r in rows], [r[2] for r in rows], threshold,
+                            _benchmark(terms, share) if shares > 1 else None)
         hits = texts.mapInArrow(_search(index, threshold, overlap), "_key long, id long, item_id long, score double, "
                                 "question_overlap double, answer_overlap double, passage_start long")
         found = hits if found is None else found.unionAll(hits)

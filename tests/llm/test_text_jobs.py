@@ -171,6 +171,17 @@ def test_items_of_common_words_alone_are_found(spark):
     assert {(1, 0), (1, 1), (1, 2), (2, 10)} <= got and all(doc < 3 for doc, _ in got)
 
 
+def test_scores_do_not_hang_on_the_shares_of_a_benchmark(spark):
+    rng = random.Random(8)
+    text = lambda n: " ".join(rng.choices([a + b for a in "bcdfg" for b in "aeiou"], k=n))
+    items = spark.createDataFrame([(k, text(rng.randint(8, 30))) for k in range(40)] + [(50, None)], "item_id long, text string")
+    question, answer = F.col("text"), F.lit("")
+    docs = items.select(F.col("item_id").alias("doc_id"), F.expr("substring(text, 1, int(length(text) * 0.8))").alias("text"))
+    one, many = ({(r["doc_id"], r["item_id"]): r["score"] for r in contamination.contaminated_documents(
+        docs, items, question, answer, index_items=n).collect()} for n in (50, 9))
+    assert len(one) >= 40 and many == pytest.approx(one)
+
+
 def test_toxic_sentences_are_learned_from_document_labels(spark):
     """Invented words; 'zorg' stands for an insult."""
     rng = random.Random(9)

@@ -37,10 +37,19 @@ def good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 def one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document, that with the smallest id, of each group linked by 80 percent of word 5-grams.
 
-    Documents without an id have no place in that order and stay.
+    Documents without an id have no place in that order and stay.  Of rows equal in id and text one stays.
     """
-    copies = near_duplicates(docs).where(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct()
-    return docs.join(saved(copies, "rejected"), "doc_id", "left_anti").select(*docs.columns)
+    keyed = docs.withColumn("_key", F.xxhash64("doc_id", "text"))
+    groups = near_duplicates(keyed, id_col="_key").select("_key", "component_id").distinct()
+    rows = keyed.where("doc_id IS NOT NULL").groupBy("_key", "doc_id").agg(F.count("*").alias("n"))
+    placed = saved(rows.join(groups, "_key"), "near-duplicates")
+    first = placed.groupBy("component_id").agg(F.min(F.struct("doc_id", "_key")).alias("first")).select("first._key")
+    copies = placed.join(first, "_key", "left_anti").select("_key")
+    repeated = placed.where("n > 1").join(first, "_key", "left_semi").select("_key")
+    rejected = saved(copies.withColumn("repeated", F.lit(False)).unionAll(repeated.withColumn("repeated", F.lit(True))), "rejected")
+    once = keyed.join(rejected.where("repeated"), "_key", "left_semi").dropDuplicates(["_key"]).select(*docs.columns)
+    kept = _without(docs, rejected)
+    return kept if rejected.where("repeated").isEmpty() else kept.unionAll(once)
 
 
 def clean_of_benchmark(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

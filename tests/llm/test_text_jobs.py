@@ -12,6 +12,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from loomstat.llm import contamination, mixing, near_duplicates, quality, repeated_passages, surrogates, token_files, toxicity, words
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -88,6 +89,17 @@ def test_near_duplicates_equal_brute_force(docs, texts, size, percent):
     assert len(set(group.values())) < len(group) - 4
 
 
+def test_one_of_each_tells_rows_by_id_and_text(spark):
+    text = lambda word: " ".join(f"{word}{k}" for k in range(40))
+    rows = [(1, text("a")), (1, text("a")), (2, text("b")), (3, text("a")), (3, text("c")), (4, text("b") + " end"), (4, text("b")),
+            (5, text("d")), (5, text("d") + " end"), (None, text("a")), (6, ""), (7, None), (7, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = [tuple(r) for r in corpus_pipeline.one_of_each(spark, docs, "").collect()]
+    fives = [r for r in got if r[0] == 5]
+    want = [rows[0], rows[2], rows[4], rows[9], rows[10], rows[11]]
+    assert len(fives) == 1 and sorted(map(str, got)) == sorted(map(str, want + fives))
+
+
 def test_token_files_round_trip(spark, docs, texts, tmp_path):
     from tokenizers import Tokenizer
     file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")

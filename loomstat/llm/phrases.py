@@ -82,7 +82,7 @@ def _ngrams(langs: pa.Array, texts: pa.Array) -> tuple[Words, np.ndarray, np.nda
     at, running, firsts, hashes = np.arange(len(found)), found.copy(), [], []
     for n in range(1, LONGEST + 1):
         firsts.append(at)
-        hashes.append(mix64(running ^ (seed[at] + np.uint64(n))))
+        hashes.append(mix64(running + mix64(seed[at] + np.uint64(n))))
         if n < LONGEST:
             on = at + n < len(found)
             on[on] = with_next[at[on] + n - 1]

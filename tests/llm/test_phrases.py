@@ -16,8 +16,9 @@ LEAST, TOP = 5, 40
 
 def made_up_rows() -> list[tuple]:
     rng = random.Random(11)
-    words = ["New", "york", "CITY", "hall", "é", "ß,", "a.", "b", "c\t", "d\n", "e ", "\x0b", "ﬁn", "of", "the", "x;y"]
-    weights = [9, 9, 6, 3, *[1] * 12]
+    words = ["New", "york", "CITY", "hall", "é", "ß,", "a.", "b", "c\t", "d\n", "e ", "\x0b", "ﬁn", "of", "the", "x;y",
+             "en", "de", "und"]  # words that are also names of languages
+    weights = [9, 9, 6, 3, *[1] * 15]
     rows = []
     for k in range(300):
         text = " ".join(w for _ in range(rng.randint(0, 40)) for w in (

@@ -29,6 +29,7 @@ from loomstat.sources.tables import read_table
 SPACE = "▁"
 NONE = np.iinfo(np.int32).max
 SLOT_BITS = 18
+SLICE_BYTES = 2 << 20
 _NORMAL, _UNKNOWN, _CONTROL, _BYTE = 1, 2, 3, 6
 
 
@@ -303,12 +304,13 @@ def _model(model: bytes) -> PieceModel:
     return PieceModel(model)
 
 
-def _encoded(model: bytes):
+def _encoded(model: bytes, decoded: bool):
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for low, high in text_slices(batch.column(1)):
-                rows = batch.slice(low, high - low)
-                yield pa.RecordBatch.from_arrays([rows.column(0), _model(model).encode(rows.column(1))], names=["id", "ids"])
+            for low, high in text_slices(batch.column(1), SLICE_BYTES):
+                ids = _model(model).encode(batch.column(1).slice(low, high - low))
+                columns = [batch.column(0).slice(low, high - low), ids, *([_model(model).decode(ids)] if decoded else [])]
+                yield pa.RecordBatch.from_arrays(columns, names=["id", "ids", "text"][:len(columns)])
     return encode
 
 
@@ -324,9 +326,9 @@ def _read(path: str) -> bytes:
         return file.read()
 
 
-def encode_pieces(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def encode_pieces(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_col: str = "text", decoded: bool = False) -> DataFrame:
     """``id, ids`` of every row of ``docs``: the ids of its whole text, without
-    begin or end ids.
+    begin or end ids.  With ``decoded``, also the ``text`` that these ids stand for.
 
     A null text is empty; an empty text has no ids.  Null ids and repeated rows
     stay as they are.  Other columns of ``docs`` take no part, whatever their names.
@@ -334,7 +336,7 @@ def encode_pieces(docs: DataFrame, model_file: str, id_col: str = "doc_id", text
     ship_package(docs.sparkSession)
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
-    return rows.mapInArrow(_encoded(_read(model_file)), f"id {kind}, ids array<int>")
+    return rows.mapInArrow(_encoded(_read(model_file), decoded), f"id {kind}, ids array<int>" + ", text string" * decoded)
 
 
 def decode_pieces(encoded: DataFrame, model_file: str) -> DataFrame:
@@ -348,7 +350,7 @@ def piece_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Number and digest of every document's SentencePiece ids, and a digest of
     the text decoded from them, to compare tokenizer versions across runs."""
     model_file = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    decoded = decode_pieces(encode_pieces(read_table(spark, tables_dir, "documents"), model_file), model_file)
+    decoded = encode_pieces(read_table(spark, tables_dir, "documents"), model_file, decoded=True)
     return decoded.select(F.col("id").alias("doc_id"), F.size("ids").cast("long").alias("n_tokens"),
                           F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
                           F.sha2("text", 256).alias("decoded_sha256"))

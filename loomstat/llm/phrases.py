@@ -31,8 +31,8 @@ GAPS = b" \t"
 FILTER_BITS = 28
 #: N-gram occurrences of a partition of the hash space, and of a task's summary.
 PARTITION_MASS = 1 << 23
-SUMMARY_SIZE = 1 << 22
-SLICE_BYTES = 8 << 20
+SUMMARY_SIZE = 1 << 20
+SLICE_BYTES = 2 << 20
 
 _IS_WORD = np.ones(256, dtype=bool)
 _IS_WORD[list(ENDS + GAPS)] = False
@@ -143,7 +143,7 @@ def frequent_filter(texts: DataFrame, least: int) -> np.ndarray:
     shares = (texts.mapInArrow(_summaries(part_bits), "part int, prints array<int>, counts array<int>")
               .groupBy("part").applyInArrow(_frequent_bits(part_bits, least), "part int, bits binary"))
     out = np.zeros((1 << part_bits, 1 << (FILTER_BITS - part_bits - 3)), dtype=np.uint8)
-    for row in shares.toLocalIterator():
+    for row in shares.collect():
         out[row["part"]] = np.frombuffer(row["bits"], np.uint8)
     return out.reshape(-1)
 

@@ -4,7 +4,7 @@ The first pass finds which word n-grams can be frequent.  Tasks sum the hashes
 of their n-grams and send them to partitions of the hash space, where
 Misra-Gries summaries merge.  A summary has more counters than the partition's
 mass divided by the threshold, so every n-gram that reaches the threshold keeps
-one.  The counters left set bits of a filter of fixed size.  The second pass
+one.  Those that may have reached it set bits of a filter of fixed size.  The second pass
 counts exactly, by their words, the n-grams that the filter lets through; those
 that pass by chance fall below the threshold there.
 """
@@ -33,6 +33,8 @@ FILTER_BITS = 28
 PARTITION_MASS = 1 << 23
 SUMMARY_SIZE = 1 << 20
 SLICE_BYTES = 2 << 20
+#: Counters of a summary, in multiples of the fewest that keep every frequent n-gram; more let fewer others through.
+SPARE = 4
 
 _IS_WORD = np.ones(256, dtype=bool)
 _IS_WORD[list(ENDS + GAPS)] = False
@@ -49,19 +51,20 @@ def summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return keys[first], np.add.reduceat(counts[order], first) if len(first) else counts
 
 
-def merge_summaries(parts: Iterator[tuple[np.ndarray, np.ndarray]], capacity: int) -> tuple[np.ndarray, np.ndarray]:
-    """One Misra-Gries summary of ``capacity`` counters for all ``parts``.
+def merge_summaries(parts: Iterator[tuple[np.ndarray, np.ndarray]], capacity: int) -> tuple[np.ndarray, np.ndarray, int]:
+    """One Misra-Gries summary of ``capacity`` counters for all ``parts``, and by
+    how much its counts may fall short.
 
-    A key with more than the sum of all counts divided by ``capacity + 1`` keeps
-    a counter; counters fall short of the true count by at most that much.
+    That is at most the sum of all counts divided by ``capacity + 1``.  A key
+    without a counter has no larger count either.
     """
-    keys, counts = np.zeros(0, np.uint32), np.zeros(0, np.int64)
+    keys, counts, short = np.zeros(0, np.uint32), np.zeros(0, np.int64), 0
     for more, n in parts:
         keys, counts = summed(np.concatenate((keys, more)), np.concatenate((counts, n)))
         if len(keys) > capacity:
-            counts = counts - np.partition(counts, len(counts) - capacity - 1)[len(counts) - capacity - 1]
-            keys, counts = keys[counts > 0], counts[counts > 0]
-    return keys, counts
+            least = int(np.partition(counts, len(counts) - capacity - 1)[len(counts) - capacity - 1])
+            keys, counts, short = keys[counts > least], counts[counts > least] - least, short + least
+    return keys, counts, short
 
 
 @functools.lru_cache(maxsize=4096)
@@ -126,8 +129,9 @@ def _frequent_bits(part_bits: int, least: int):
     def run(table: pa.Table) -> pa.Table:
         column = lambda name, kind: [np.asarray(c.values, dtype=kind) for c in table.column(name)]
         counts = column("counts", np.int64)
-        keys, _ = merge_summaries(zip((p.view(np.uint32) for p in column("prints", np.int32)), counts),
-                                  sum(int(c.sum()) for c in counts) // least + 1)
+        keys, found, short = merge_summaries(zip((p.view(np.uint32) for p in column("prints", np.int32)), counts),
+                                             SPARE * sum(int(c.sum()) for c in counts) // least + 1)
+        keys = keys[found + short >= least]
         bits = np.zeros(1 << (FILTER_BITS - part_bits), dtype=bool)
         bits[keys >> np.uint32(32 - FILTER_BITS + part_bits)] = True
         return pa.table({"part": [table.column("part")[0].as_py()], "bits": [np.packbits(bits, bitorder="little").tobytes()]},

@@ -90,9 +90,9 @@ def test_summaries_keep_every_frequent_key():
     counts = Counter(np.concatenate(parts).tolist())
     for least in (2, 10, 100):
         capacity = sum(map(len, parts)) // least + 1
-        keys, left = phrases.merge_summaries((phrases.summed(p, np.ones(len(p), np.int64)) for p in parts), capacity)
+        keys, left, short = phrases.merge_summaries((phrases.summed(p, np.ones(len(p), np.int64)) for p in parts), capacity)
         assert {k for k, n in counts.items() if n >= least} <= set(keys.tolist()) and len(keys) <= capacity
-        assert all(0 < n <= counts[k] for k, n in zip(keys.tolist(), left.tolist()))
+        assert short < least and all(0 < n <= counts[k] <= n + short for k, n in zip(keys.tolist(), left.tolist()))
 
 
 def test_tables_without_phrases(docs):

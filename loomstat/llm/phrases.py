@@ -59,8 +59,15 @@ def merge_summaries(parts: Iterator[tuple[np.ndarray, np.ndarray]], capacity: in
     without a counter has no larger count either.
     """
     keys, counts, short = np.zeros(0, np.uint32), np.zeros(0, np.int64), 0
-    for more, n in parts:
-        keys, counts = summed(np.concatenate((keys, more)), np.concatenate((counts, n)))
+    held, size = [], 0
+    for part in (*parts, None):
+        if part:
+            held.append(part)
+            size += len(part[0])
+            if size < capacity:  # a merge sorts all counters, so it waits until there is as much to add
+                continue
+        keys, counts = summed(*(np.concatenate(x) for x in zip((keys, counts), *held)))
+        held, size = [], 0
         if len(keys) > capacity:
             least = int(np.partition(counts, len(counts) - capacity - 1)[len(counts) - capacity - 1])
             keys, counts, short = keys[counts > least], counts[counts > least] - least, short + least

@@ -1,4 +1,4 @@
-"""Samples landed from a stream, from which alerts and rollups are derived.
+"""Samples landed from a stream, from which rollups are derived.
 
 Samples that arrive later than the allowed lateness are dropped at the source;
 the selected rest lands in a table partitioned by day through the exactly-once
@@ -17,12 +17,16 @@ from loomstat.functions.timeutil import MICROS, utc_date
 LATENESS_S = 600
 
 
+def on_time(lateness_s: float = LATENESS_S) -> Column:
+    """Whether a sample arrived within the allowed lateness."""
+    return F.unix_micros("ingested_at") - F.unix_micros("ts") <= int(lateness_s * MICROS)
+
+
 def start_landing(samples: DataFrame, selected: Column, out_dir: str, checkpoint: str, available_now: bool = True,
                   lateness_s: float = LATENESS_S):
     """Start the stream that appends ``selected`` samples to ``out_dir``; a
     restart from ``checkpoint`` neither loses nor doubles them."""
-    on_time = F.unix_micros("ingested_at") - F.unix_micros("ts") <= int(lateness_s * MICROS)
-    writer = (samples.where(on_time & selected).withColumn("day", utc_date(F.col("ts"))).writeStream.format("parquet")
+    writer = (samples.where(on_time(lateness_s) & selected).withColumn("day", utc_date(F.col("ts"))).writeStream.format("parquet")
               .outputMode("append").partitionBy("day").option("path", out_dir).option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()

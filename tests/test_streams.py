@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 
 import duckdb
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -50,10 +52,58 @@ def test_newest_first_over_restarts(spark, sf01):
     for turn in range(3):
         rows.where(third == turn).coalesce(1).write.parquet(f"{root}/source/{turn}")
         stream = folder_stream(spark, f"{root}/source", rows.schema)
-        run_to_end(landing.start_landing(stream, alerts.rule_samples(), f"{root}/landed", f"{root}/checkpoint"))
-    landed = landing.landed_samples(spark, f"{root}/landed", rows.schema)
-    con = _views(f"{root}/source/*/*.parquet")
-    assert_same(alerts.alert_transitions(landed, ended=True), con, alerts.ALERT_STREAM_SQL)
+        run_to_end(alerts.start_alerts(stream, alerts.rule_samples(), f"{root}/alerts", f"{root}/checkpoint"))
+    assert_same(alerts.alert_table(spark, f"{root}/alerts"), _views(f"{root}/source/*/*.parquet"), alerts.ALERT_STREAM_SQL)
+
+
+def test_transitions_are_written_once_and_undone_by_late_samples(spark):
+    # made-up samples of one host, a minute apart and down from minute 2 to 11; minute 6, which was up, comes last
+    start = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
+    root = run_dir(spark, "alert-parts")
+    schema = "metric string, job string, instance string, labels map<string,string>, ts timestamp, value double, ingested_at timestamp"
+    tables = []
+    for part, minutes in enumerate(([0, 1, 2, 3, 4], [5, 7, 8], [9, 10, 11, 12], [6])):
+        times = [start + dt.timedelta(minutes=m) for m in minutes]
+        rows = [("up", "services", "h", {"a": "b"}, t, float(m in (0, 1, 6, 12)), t) for m, t in zip(minutes, times)]
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{root}/source/{part}")
+        stream = folder_stream(spark, f"{root}/source", spark.createDataFrame([], schema).schema)
+        run_to_end(alerts.start_alerts(stream, alerts.rule_samples(), f"{root}/alerts", f"{root}/checkpoint"))
+        written = spark.read.parquet(f"{root}/alerts").where("change != 0")
+        tables.append(sorted((r.state, int((r.ts.replace(tzinfo=dt.timezone.utc) if not r.ts.tzinfo else r.ts).timestamp() - start.timestamp()) // 60)
+                             for r in alerts.alert_table(spark, f"{root}/alerts").collect()))
+        if part < 3:
+            assert written.where("change < 0").isEmpty() and written.count() == len(tables[-1])
+    assert tables == [[("pending", 2)], [("firing", 7), ("pending", 2)], [("firing", 7), ("pending", 2), ("resolved", 12)],
+                      [("pending", 2), ("pending", 7), ("resolved", 6), ("resolved", 12)]]
+
+
+def test_silence_resolves_and_then_forgets():
+    class State:  # stands in for Spark's, whose timers go by the clock
+        exists, hasTimedOut, value = False, False, None
+        get = property(lambda self: self.value)
+        update = lambda self, value: self.__dict__.update(exists=True, value=value)
+        remove = lambda self: self.__dict__.update(exists=False, value=None)
+        setTimeoutDuration = lambda self, ms: None
+
+    state, follow = State(), alerts._follow(300, 300, 1, 1, 10_000)
+    changes = lambda *rows: [tuple(r)[2:] for f in follow(("h", "[]"), iter([pd.DataFrame(rows, columns=["at", "below"])]), state)
+                             for r in f.itertuples(index=False) if r.change]
+    assert changes((0, False), (15, True), (30, True)) == [("pending", 15, 1)]
+    state.hasTimedOut = True
+    assert changes() == [("resolved", 330, 1)] and state.exists
+    state.hasTimedOut = False
+    assert changes((45, False)) == [("resolved", 45, 1), ("resolved", 330, -1)]
+    state.hasTimedOut = True
+    assert changes() == [] and state.exists and changes() == [] and not state.exists
+
+
+def test_packed_samples_come_back():
+    rng = np.random.default_rng(1)
+    for _ in range(200):
+        times = np.cumsum(rng.choice([15, 15, 15, 15, 60, 7], rng.integers(0, 60)))
+        below = rng.random(len(times)) < rng.random()
+        got = alerts.unpack_samples(alerts.pack_samples(times, below))
+        assert got[0].tolist() == times.tolist() and got[1].tolist() == below.tolist()
 
 
 def test_a_running_stream_reports_only_final_windows(spark):

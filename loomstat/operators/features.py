@@ -113,18 +113,6 @@ def one_hot(df: DataFrame, codes: CategoryCodes, suffix: str = "vec"):
     return fitted.transform(df), fitted
 
 
-def one_hot_slots(coded: DataFrame, codes: CategoryCodes, keep: Sequence[str]) -> DataFrame:
-    """Long form of the one-hot blocks without building vectors:
-    ``(*keep, column_name, code, width, active_slot)``."""
-    check_codable(codes)
-    widths = codes.widths()
-    items = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(o).alias("code"),
-                               F.lit(widths[c]).alias("width"))
-                      for c, o in zip(codes.input_cols, codes.output_cols)])
-    long = coded.select(*keep, F.inline(items))
-    return long.withColumn("active_slot", F.when(F.col("code") < F.col("width"), F.col("code").cast("int")))
-
-
 def assembler(codes: CategoryCodes, output: str = "features", suffix: str = "vec") -> VectorAssembler:
     return VectorAssembler(inputCols=[code_suffix(c, suffix) for c in codes.input_cols], outputCol=output)
 

@@ -9,12 +9,12 @@ each job with its statement.
 
 from __future__ import annotations
 
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loomstat.operators import features as feat
-from loomstat.operators import sampling, tables
+from loomstat.operators import sampling, slots, tables
+from loomstat.session import saved
 from loomstat.sources.tables import read_table
 
 TABLE = "labelled_rows"
@@ -199,8 +199,7 @@ FROM n
 def one_hot_blocks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per complete row and feature: code, block width k-1 and the active slot."""
     rows = complete(spark, tables_dir)
-    coded, model = feat.string_index(rows, feat.FEATURES)
-    return feat.one_hot_slots(coded, model, [KEY])
+    return slots.one_hot_slots(rows, saved(feat.category_codes(rows, feat.FEATURES), "codes"), keep=[KEY])
 
 
 ONE_HOT_SQL = f"""
@@ -214,22 +213,19 @@ FROM l JOIN codes USING (column_name, value) JOIN k USING (column_name)
 """
 
 
-def _assembled(spark: SparkSession, tables_dir: str):
-    rows = complete(spark, tables_dir)
-    return feat.encode_features(rows, feat.FEATURES)
+def _assembled(spark: SparkSession, tables_dir: str) -> DataFrame:
+    rows = slots.assembled_slots(complete(spark, tables_dir).select(KEY, "clase", *feat.FEATURES))
+    return rows.select(KEY, F.col("clase").alias("label"), slots.dense().alias("features"))
 
 
 def assembled_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One 0/1 vector per complete row: the seven one-hot blocks in order."""
-    df, _ = _assembled(spark, tables_dir)
-    return df.select(KEY, F.col("clase").alias("label"), vector_to_array(F.col("features")).alias("features"))
+    return _assembled(spark, tables_dir)
 
 
 def indexed_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The assembled vectors after slot indexing with at most 4 categories."""
-    df, _ = _assembled(spark, tables_dir)
-    out, _ = feat.vector_index(df, "features", "indexed_features", 4)
-    return out.select(KEY, vector_to_array(F.col("indexed_features")).alias("indexed_features"))
+    return slots.index_slots(_assembled(spark, tables_dir), "features", "indexed_features", 4).select(KEY, "indexed_features")
 
 
 def class_codes(spark: SparkSession, tables_dir: str) -> DataFrame:

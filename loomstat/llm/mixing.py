@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loomstat.operators.ranking import rank_rows
-from loomstat.session import saved
+from loomstat.session import saved, settled
 from loomstat.sources.tables import read_table
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -96,36 +96,50 @@ def word_count(text: str) -> Column:
     return F.coalesce(F.regexp_count(F.col(text), F.lit(WORD)), F.lit(0)).cast("long")
 
 
-def mix_sources(docs: DataFrame, size: Column, weights: tuple[float, ...] = (5, 2, 1), share: float = 1.5,
-                cap: int = 2, id_col: str = "doc_id", source_col: str = "source") -> DataFrame:
+def _mixed(docs: DataFrame, size: Column, weights: tuple[float, ...] = (5, 2, 1), share: float = 1.5,
+           cap: int = 2, id_col: str = "doc_id", source_col: str = "source") -> DataFrame:
+    """``doc``, a row of ``docs``, with ``size, source_size, target, copies``; see :func:`mix_sources`."""
+    rows = saved(docs.select(F.struct(*docs.columns).alias("doc"), F.col(source_col).alias("source"), size.alias("size"),
+                             F.xxhash64(id_col, size).alias("key"), F.monotonically_increasing_id().alias("row")), "mixing")
+    return rows.join(settled(lambda: _copies(rows.drop("doc"), weights, share, cap), "mixing"), "row").select(
+        "doc", "size", "source_size", "target", "copies")
+
+
+def _copies(rows: DataFrame, weights: tuple[float, ...], share: float, cap: int) -> DataFrame:
+    """``row, source_size, target, copies`` of every row."""
+    targets = saved(source_targets(rows, weights, share, cap), "mixing")
+    factor = F.coalesce(F.col("target") / F.nullif("source_size", F.lit(0)), F.lit(0.0))
+    sized = (rows.alias("r").join(targets.alias("t"), F.col("r.source").eqNullSafe(F.col("t.source")))
+             .select("r.*", "source_size", "target", factor.alias("factor"), F.floor(factor).alias("whole")))
+    open_rows = sized.withColumn("p", F.col("factor") - F.col("whole")).where((F.col("p") > 0) & (F.col("size") > 0))
+    extra = _settled(open_rows, rows.count()).withColumn("extra", F.lit(1))
+    return sized.join(extra, "row", "left").select("row", "source_size", "target",
+                                                   (F.col("whole") + F.coalesce("extra", F.lit(0))).cast("long").alias("copies"))
+
+
+def mix_sources(docs: DataFrame, size: Column, **settings) -> DataFrame:
     """``docs`` with ``size, source_size, target, copies`` added (columns of
     these names are replaced); the ``size`` given counts a document's words.
 
-    ``copies`` is the whole number of times the mix takes a document, at most
+    Settings are the ``weights`` of sources, the ``share`` of all words to take, the ``cap`` on copies, ``id_col`` and
+    ``source_col``.  ``copies`` is the whole number of times the mix takes a document, at most
     ``cap`` (a whole number).  Rows without words count 0 words and get the
     whole copies of their source only.  A null source is a source of its own.  Equal rows are
     separate documents.  Choices hang on the id and size, so reruns agree.
     """
-    kept = [c for c in docs.columns if c not in ("size", "source_size", "target", "copies")]
-    rows = saved(docs.select(F.struct(*kept).alias("doc"), F.col(source_col).alias("source"), size.alias("size"),
-                             F.xxhash64(id_col, size).alias("key"), F.monotonically_increasing_id().alias("row")), "mixing")
-    targets = saved(source_targets(rows, weights, share, cap), "mixing")
-    sized = (rows.drop("doc").alias("r").join(targets.alias("t"), F.col("r.source").eqNullSafe(F.col("t.source")))
-             .select("r.*", F.coalesce(F.col("target") / F.nullif("source_size", F.lit(0)), F.lit(0.0)).alias("factor")))
-    whole = F.floor("factor")
-    open_rows = (sized.withColumn("p", F.col("factor") - whole).where((F.col("p") > 0) & (F.col("size") > 0)))
-    extra = _settled(open_rows, rows.count()).withColumn("extra", F.lit(1))
-    copies = (F.floor(F.coalesce(F.col("target") / F.nullif("source_size", F.lit(0)), F.lit(0.0)))
-              + F.coalesce("extra", F.lit(0))).cast("long")
-    return (rows.join(extra, "row", "left").alias("r")
-            .join(targets.alias("t"), F.col("r.source").eqNullSafe(F.col("t.source")))
-            .select("r.doc.*", "r.size", "t.source_size", "t.target", copies.alias("copies")))
+    added = ["size", "source_size", "target", "copies"]
+    return _mixed(docs, size, **settings).select(*[F.col("doc")[c].alias(c) for c in docs.columns if c not in added], *added)
+
+
+def word_count(text: str) -> Column:
+    """Words of a text column; a null text has none."""
+    return F.coalesce(F.regexp_count(F.col(text), F.lit(WORD)), F.lit(0)).cast("long")
 
 
 def mixed_documents(docs: DataFrame, text_col: str = "text", **settings) -> DataFrame:
     """The mix itself: the columns of ``docs``, each row as often as it is taken."""
-    mixed = mix_sources(docs, word_count(text_col), **settings)
-    return mixed.withColumn("_copy", F.explode(F.expr("IF(copies > 0, sequence(1L, copies), array())"))).select(*docs.columns)
+    mixed = _mixed(docs, word_count(text_col), **settings).where("copies > 0")
+    return mixed.select("doc", F.explode(F.sequence(F.lit(1).cast("long"), "copies"))).select("doc.*")
 
 
 def mixed_words(spark: SparkSession, tables_dir: str) -> DataFrame:

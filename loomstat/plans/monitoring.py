@@ -329,16 +329,7 @@ def retained_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     from loomstat.plans.store import SampleStore
     store = SampleStore(samples(spark, tables_dir), "retention")
-    stored = store.rows()
-    cutoff = stored.select(M.retention_cutoff(stored).alias("at")).first()
-    if cutoff is None:
-        return stored.select(*M.SAMPLE_COLUMNS)
-    at = F.lit(cutoff["at"])
-    boundary = stored.where(F.col("day") == utc_date(at))
-    kept = saved(boundary.where(F.col("ts") >= at), "retention")
-    expired = [r["day"] for r in stored.where(F.col("day") <= utc_date(at)).select("day").distinct().collect()]
-    store.delete_days(expired)
-    kept.write.mode("append").partitionBy("day").parquet(store.path)
+    store.expire()
     return store.rows().select(*M.SAMPLE_COLUMNS)
 
 

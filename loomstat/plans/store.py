@@ -67,6 +67,23 @@ class SampleStore:
         for day in days:
             files.delete(path(self.path, f"day={day}"), True)
 
+    def expire(self, keep_seconds: int = 7 * 86_400) -> None:
+        """Delete samples older than ``keep_seconds`` before the latest one.
+
+        The cutoff's day is replaced first and whole days go last, so a run
+        that stops between the two loses nothing that was to stay.
+        """
+        stored = self.rows()
+        newest = stored.agg(F.max(F.unix_micros("ts"))).first()[0]
+        if newest is None:
+            return
+        at = F.timestamp_micros(F.lit(newest - keep_seconds * MICROS))
+        kept = saved(stored.where((F.col("day") == utc_date(at)) & (F.col("ts") >= at)), "retention")
+        emptied = kept.isEmpty()
+        (kept.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(self.path))
+        before = F.col("day") <= utc_date(at) if emptied else F.col("day") < utc_date(at)
+        self.delete_days([r["day"] for r in stored.where(before).select("day").distinct().collect()])
+
     def upkeep(self, keep_seconds: int = 7 * 86_400) -> DataFrame:
         """Delete samples older than ``keep_seconds`` before the latest one, and
         repeats; returns ``day, n_stored, n_expired, n_repeated, n_kept``.

@@ -7,11 +7,13 @@ import os
 import tempfile
 import uuid
 import zipfile
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 _SHIPPED: set[str] = set()
+_WRITTEN: list[str] = []
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -41,9 +43,23 @@ def saved(df: DataFrame, job: str) -> DataFrame:
     later steps start from files that every executor can reach."""
     path = run_dir(df.sparkSession, job)
     df.write.parquet(path)
+    _WRITTEN.append(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def settled(make: Callable[[], DataFrame], job: str) -> DataFrame:
+    """The table that ``make`` returns, written; tables that :func:`saved` wrote
+    for it meanwhile are deleted, as nothing reads them any more."""
+    before = len(_WRITTEN)
+    out = saved(make(), job)
+    spark, spent = out.sparkSession, _WRITTEN[before:-1]
+    del _WRITTEN[before:-1]
+    for name in spent:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(name)
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+    return out
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers of the session.
 

@@ -101,8 +101,9 @@ def _mixed(docs: DataFrame, size: Column, weights: tuple[float, ...] = (5, 2, 1)
     """``doc``, a row of ``docs``, with ``size, source_size, target, copies``; see :func:`mix_sources`."""
     rows = saved(docs.select(F.struct(*docs.columns).alias("doc"), F.col(source_col).alias("source"), size.alias("size"),
                              F.xxhash64(id_col, size).alias("key"), F.monotonically_increasing_id().alias("row")), "mixing")
-    return rows.join(settled(lambda: _copies(rows.drop("doc"), weights, share, cap), "mixing"), "row").select(
-        "doc", "size", "source_size", "target", "copies")
+    copies = settled(lambda: _copies(rows.drop("doc"), weights, share, cap), "mixing")
+    # copies has a row for each document, so it is never a side to send to all tasks
+    return rows.join(copies.hint("merge"), "row").select("doc", "size", "source_size", "target", "copies")
 
 
 def _copies(rows: DataFrame, weights: tuple[float, ...], share: float, cap: int) -> DataFrame:

@@ -16,3 +16,13 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
     spark = df.sparkSession
     parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 2 * spark.sparkContext.defaultParallelism)
     return df.repartition(parts, *keys)
+
+
+def spread_scan(scan: DataFrame, *keys: str) -> DataFrame:
+    """``scan``, a table read and filtered, as it stands if its files already give
+    every core two partitions; a table in fewer is dealt out by :func:`spread`.
+
+    Heavy columns such as texts and photos thus stay where they are read.
+    """
+    enough = 2 * scan.sparkSession.sparkContext.defaultParallelism
+    return scan if scan.rdd.getNumPartitions() >= enough else spread(scan, *keys)

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import itertools
+import math
 import os
 import random
 import re
 import string
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -194,6 +197,50 @@ def test_scores_do_not_hang_on_the_shares_of_a_benchmark(spark):
     assert len(one) >= 40 and many == pytest.approx(one)
 
 
+def _scores_by_definition(docs, items):
+    """Every passage scored against every item, and the share of its trigrams that each part finds."""
+    split = lambda text: re.findall(r"[^\W\d_]+", text.lower())
+    bags = {k: Counter(split(t)) for k, t in items}
+    rarity = {w: math.log1p((len(items) - n + 0.5) / (n + 0.5)) for w, n in Counter(w for b in bags.values() for w in b).items()}
+    weigh = lambda bag, w: rarity[w] * bag[w] * 2.2 / (bag[w] + 1.2)
+    grams = lambda part, n: {tuple(part[i:i + n]) for i in range(len(part) - n + 1)}
+    out = {}
+    for (doc, text), (item, given) in itertools.product(docs, items):
+        words, own = split(text), split(given)
+        step = max(16, 1 << (len(own) - 1).bit_length())
+        cut = math.ceil(len(own) * 0.75)
+        for start in range(0, len(words), step):
+            passage = words[start:start + 2 * step]
+            score = sum(weigh(bags[item], w) for w in bags[item].keys() & set(passage)) / sum(weigh(bags[item], w) for w in bags[item])
+            parts = [len(grams(p, min(3, len(p))) & grams(passage, min(3, len(p)))) / len(grams(p, min(3, len(p)))) for p in (own[:cut], own[cut:])]
+            if score >= 0.6 and min(parts) >= 0.5:
+                out[doc, item] = max(out.get((doc, item), 0), score)
+    return out
+
+
+def test_benchmark_matches_equal_brute_force(spark):
+    """Invented texts with whole, cut and scattered items of very different lengths."""
+    rng = random.Random(11)
+    text = lambda n: " ".join(rng.choices([a + b + c for a in "bcdfg" for b in "aeiou" for c in "klmn"], k=n))
+    items = [(k, text(rng.choice([5, 12, 20, 40, 90]))) for k in range(40)]
+    part = lambda t, share: " ".join(t.split()[:int(len(t.split()) * share)])
+    docs = [(k, f"{text(rng.randint(0, 150))} {part(items[k % 40][1], rng.choice([0.5, 0.8, 0.9, 1]))} {text(60)}") for k in range(120)]
+    found = contamination.benchmark_matches(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    want = _scores_by_definition(docs, items)
+    assert len(want) > 50 and {(r["doc_id"], r["item_id"]): r["score"] for r in found.collect()} == pytest.approx(want)
+
+
+def test_a_long_item_changes_no_other_result(spark):
+    """A question and its answer 250 invented words apart are no match, whatever else is in the benchmark."""
+    rng = random.Random(12)
+    text = lambda n: " ".join("".join(rng.choices("aeioubcdfg", k=5)) for _ in range(n))
+    items = [(k, text(40)) for k in range(20)]
+    docs = spark.createDataFrame([(1, " ".join((*items[0][1].split()[:30], text(250), *items[0][1].split()[30:]))), (2, f"{text(80)} {items[1][1]}")], "doc_id long, text string")
+    for more in ([], [(99, text(700))]):
+        found = contamination.benchmark_matches(docs, spark.createDataFrame(items + more, "item_id long, text string")).collect()
+        assert [(r["doc_id"], r["item_id"]) for r in found] == [(2, 1)]
+
+
 def test_toxic_sentences_are_learned_from_document_labels(spark):
     """Invented words; 'zorg' stands for an insult."""
     rng = random.Random(9)

@@ -236,3 +236,43 @@ def batch_freshness(samples: DataFrame, label: str = "exported_job") -> DataFram
     last = F.when(F.col("_best").isNotNull() & (F.col("_best") != 0),
                   F.timestamp_micros((F.col("_best") * MICROS).cast("bigint")))
     return out.select(label, last.alias("last_success"), "n_samples", "last_report")
+
+
+def depletion_forecast(samples: DataFrame, window_seconds: int = 86_400) -> DataFrame:
+    """When each series runs down to zero, by the least-squares line through its samples
+    of the ``window_seconds`` before the latest ``ts`` of all series.
+
+    Takes one finite sample per series and ts.  Series with fewer than two samples in the window give
+    no row; ``days_left`` counts from the latest ts, is null without a fall and 0 once the line is at zero.
+    """
+    end = F.timestamp_micros(samples.select(F.max(F.unix_micros("ts"))).scalar())
+    days = seconds_between(F.col("ts"), end) / 86_400.0
+    v = F.col("value")
+    lines = (with_series(samples).where(F.col("ts") > end - F.make_dt_interval(secs=F.lit(window_seconds)))
+             .groupBy("job", "instance", "_lk")
+             .agg(F.count("*").alias("n"), F.max("ts").alias("sampled_at"), F.max_by(v, "ts").alias("avail_bytes"),
+                  F.regr_slope(v, days).alias("bytes_per_day"), F.regr_intercept(v, days).alias("_at_end")))
+    left = F.when(F.col("bytes_per_day") < 0, F.greatest(F.lit(0.0), F.col("_at_end") / -F.col("bytes_per_day")))
+    return lines.where("n >= 2").select("job", "instance", F.map_from_entries("_lk").alias("labels"), "sampled_at", "avail_bytes",
+                                        "bytes_per_day", left.alias("days_left"))
+
+
+def finite(samples: DataFrame) -> DataFrame:
+    """Samples whose value is neither NaN nor infinite."""
+    return samples.where(~F.isnan("value") & (F.abs("value") != float("inf")))
+
+
+def request_errors(samples: DataFrame) -> DataFrame:
+    """Requests answered per job, handler and UTC day, and the share with a code from 500 on.
+
+    Takes finite counter samples ``(origin, job, instance, labels, ts, value)``, one per series and ts;
+    series of different ``origin`` are never the same.  A counter that falls has started again from zero.
+    """
+    keys = ["origin", "job", "instance", "_lk"]
+    counted = with_neighbors(with_series(samples).select(*keys, "ts", "value"), keys, "ts", ["value"]).where(F.col("prev_ts").isNotNull())
+    label = lambda name: F.try_element_at(F.map_from_entries("_lk"), F.lit(name))
+    added = F.when(F.col("value") >= F.col("prev_value"), F.col("value") - F.col("prev_value")).otherwise(F.col("value"))
+    failed = F.coalesce(F.startswith(label("code"), F.lit("5")), F.lit(False))
+    return (counted.groupBy("job", label("handler").alias("handler"), utc_date(F.col("ts")).alias("day"))
+            .agg(F.sum(added).alias("requests"), F.sum(F.when(failed, added).otherwise(0.0)).alias("errors"))
+            .withColumn("error_share", F.col("errors") / F.nullif(F.col("requests"), F.lit(0.0))))

@@ -137,3 +137,21 @@ def condition_runs(df: DataFrame, keys: Sequence[str], ts: str, cond: str, hold_
     elif end is not None:
         resolved = resolved.when(silence <= end, silence)
     return runs.select(*keys, "active_at", "fired_at", resolved.alias("resolved_at"), "last_ts")
+
+
+def incidents(alerts: DataFrame, keys: Sequence[str] = ("job", "instance")) -> DataFrame:
+    """Alerts of one host that overlap or touch in time, directly or through others, as one row.
+
+    An alert lasts from ``active_at`` to ``resolved_at``, without end where that is null; those
+    that never fired are left out.
+    """
+    never = F.lit("9999-12-31 00:00:00").cast("timestamp")
+    fired = alerts.where(F.col("fired_at").isNotNull()).withColumn("_end", F.coalesce("resolved_at", never))
+    w = Window.partitionBy(*keys).orderBy("active_at", "_end", "rule_id")
+    before = F.max("_end").over(w.rowsBetween(Window.unboundedPreceding, -1))
+    apart = fired.withColumn("_new", (before.isNull() | (F.col("active_at") > before)).cast("int"))
+    numbered = apart.withColumn("_incident", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    return numbered.groupBy(*keys, "_incident").agg(
+        F.min("active_at").alias("started_at"), F.nullif(F.max("_end"), never).alias("ended_at"), F.count("*").alias("n_alerts"),
+        F.array_sort(F.collect_set("alert_name")).alias("alert_names"),
+        F.min_by("alert_name", F.struct("fired_at", "rule_id")).alias("first_alert")).drop("_incident")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from loomstat.functions.timeutil import MICROS, seconds_between, utc_date
 from loomstat.operators import metrics as M
 from loomstat.operators import scrapes as S
-from loomstat.operators.series import condition_runs, series_key
+from loomstat.operators.series import condition_runs, incidents, series_key
 from loomstat.session import run_dir, saved
 from loomstat.sources import exposition as E
 from loomstat.sources.tables import read_table
@@ -207,6 +207,21 @@ FROM e JOIN t USING (rule_id)
 """
 
 
+def host_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per outage of a host: all fired alerts of any rule that overlap in time."""
+    return incidents(rule_episodes(spark, tables_dir))
+
+
+HOST_INCIDENTS_SQL = f"""
+WITH a AS (SELECT *, coalesce(resolved_at, TIMESTAMPTZ '9999-12-31 00:00:00+00') AS over_at FROM ({RULE_EVALUATION_SQL}) WHERE fired_at IS NOT NULL),
+     s AS (SELECT DISTINCT job, instance, active_at AS started_at FROM a
+           WHERE NOT EXISTS (FROM a b WHERE b.job = a.job AND b.instance = a.instance AND b.active_at < a.active_at AND b.over_at >= a.active_at))
+SELECT a.job, a.instance, started_at, CASE WHEN bool_and(resolved_at IS NOT NULL) THEN max(resolved_at) END AS ended_at,
+       count(*) AS n_alerts, list_sort(list(DISTINCT alert_name)) AS alert_names, arg_min(alert_name, (fired_at, rule_id)) AS first_alert
+FROM a ASOF JOIN s ON a.job = s.job AND a.instance = s.instance AND a.active_at >= s.started_at GROUP BY ALL
+"""
+
+
 def rule_states_now(spark: SparkSession, tables_dir: str) -> DataFrame:
     """State of every enabled rule for each series it selects, at the latest
     sample time of the store: firing, pending or inactive, and since when.
@@ -406,6 +421,50 @@ FROM g WHERE pv IS NOT NULL GROUP BY job, instance, lk, 4
 """
 
 
+def disk_full_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each file system runs full, from its free space over the last day."""
+    free = M.dedup_samples(M.series_select(samples(spark, tables_dir), "node_filesystem_avail_bytes"))
+    return M.depletion_forecast(saved(M.finite(free), "disk_full_forecast"))
+
+
+IS_FINITE = "lower(CAST({0} AS VARCHAR)) NOT IN ('nan', '-nan', 'inf', '-inf')"
+
+DISK_FULL_FORECAST_SQL = f"""
+WITH d AS (SELECT *, list_sort(map_entries(labels)) AS lk FROM ({SAMPLE_DEDUP_SQL})
+           WHERE metric = 'node_filesystem_avail_bytes' AND {IS_FINITE.format('value')}),
+     x AS (SELECT *, (epoch_us(ts) - (SELECT max(epoch_us(ts)) FROM d)) / 86400e6 AS day FROM d),
+     f AS (SELECT job, instance, lk, max(ts) AS sampled_at, arg_max(value, ts) AS avail_bytes,
+                  regr_slope(value, day) AS bytes_per_day, regr_intercept(value, day) AS at_end
+           FROM x WHERE day > -1 GROUP BY ALL HAVING count(*) > 1)
+SELECT job, instance, map_from_entries(lk) AS labels, sampled_at, avail_bytes, bytes_per_day,
+       CASE WHEN bytes_per_day < 0 THEN greatest(0, -at_end / bytes_per_day) END AS days_left
+FROM f
+"""
+
+
+def request_error_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests and share of errors per job, handler and day, over pushed and scraped counters."""
+    name, columns = "http_requests_total", ["job", "instance", "labels", "ts", "value"]
+    pushed = M.dedup_samples(M.series_select(samples(spark, tables_dir), name)).select(F.lit("pushed").alias("origin"), *columns)
+    scraped = (M.with_series(parsed_scrape_samples(spark, tables_dir).where(F.col("metric") == name)).groupBy("job", "instance", "_lk", "ts")
+               .agg(F.min("value").alias("value")).withColumn("labels", F.map_from_entries("_lk")).select(F.lit("scraped").alias("origin"), *columns))
+    return M.request_errors(M.finite(pushed.unionByName(scraped)))
+
+
+REQUEST_ERROR_REPORT_SQL = f"""
+WITH m AS (SELECT job, instance, list_sort(map_entries(labels)) AS lk, ts, value FROM ({E.METRIC_INGEST_SQL}) WHERE metric = 'http_requests_total'),
+     d AS (SELECT 'pushed' AS origin, job, instance, list_sort(map_entries(labels)) AS lk, ts, value FROM ({SAMPLE_DEDUP_SQL})
+           WHERE metric = 'http_requests_total'
+           UNION ALL SELECT 'scraped', job, instance, lk, ts, min(value) FROM m GROUP BY ALL),
+     g AS (SELECT *, lag(value) OVER (PARTITION BY origin, job, instance, lk ORDER BY ts) AS pv FROM d WHERE {IS_FINITE.format('value')}),
+     i AS (SELECT job, map_from_entries(lk) AS labels, CAST(timezone('UTC', ts) AS DATE) AS day,
+                  CASE WHEN value >= pv THEN value - pv ELSE value END AS added FROM g WHERE pv IS NOT NULL),
+     t AS (SELECT job, labels['handler'] AS handler, day, sum(added) AS requests,
+                  sum(CASE WHEN labels['code'] LIKE '5%' THEN added ELSE 0 END) AS errors FROM i GROUP BY ALL)
+SELECT *, errors / nullif(requests, 0) AS error_share FROM t
+"""
+
+
 def host_dashboard(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The table behind the host dashboard, written per host and five minutes."""
     named = samples(spark, tables_dir).where(F.col("metric").isin(*M.GAUGES, *M.COUNTERS))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from compare import assert_same
 from loomstat.operators import metrics as M
-from loomstat.operators.series import condition_runs, with_neighbors
+from loomstat.operators.series import condition_runs, incidents, with_neighbors
 from loomstat.plans import monitoring as P
 
 CASES = [
@@ -281,3 +281,30 @@ def test_store_upkeep_matches_sql_and_ends(spark, sf01, duck01):
     again = store.upkeep().collect()
     assert again and all(r.n_stored == r.n_kept and not r.n_expired and not r.n_repeated for r in again)
     assert SampleStore(samples.limit(0), "upkeep_test").upkeep().count() == 0
+
+
+@pytest.mark.parametrize("job,sql", [(P.host_incidents, P.HOST_INCIDENTS_SQL), (P.disk_full_forecast, P.DISK_FULL_FORECAST_SQL),
+                                     (P.request_error_report, P.REQUEST_ERROR_REPORT_SQL)], ids=["incidents", "disk_full", "request_errors"])
+def test_host_reports_match_sql(spark, sf01, duck01, odd, duck_odd, job, sql):
+    assert_same(job(spark, sf01), duck01, sql, digits=4)
+    assert_same(job(spark, odd), duck_odd, sql, digits=4)
+
+
+def test_incidents_join_alerts_through_others(spark):
+    rows = [(1, "a", 0, 10), (2, "b", 2, 4), (3, "c", 10, 12), (1, "a", 13, None), (2, "b", 20, 21), (3, "unfired", 12, 13)]
+    alerts = spark.createDataFrame([(r, n, "j", "h", _ts(s), None if n == "unfired" else _ts(s + 1), None if e is None else _ts(e)) for r, n, s, e in rows],
+                                   "rule_id int, alert_name string, job string, instance string, active_at timestamp, fired_at timestamp, resolved_at timestamp")
+    got = incidents(alerts).orderBy("started_at").collect()
+    assert [(r["started_at"], r["ended_at"], r["n_alerts"], r["alert_names"], r["first_alert"]) for r in got] == [
+        (_ts(0), _ts(12), 3, ["a", "b", "c"], "a"), (_ts(13), None, 2, ["a", "b"], "a")]
+
+
+def test_forecast_of_flat_falling_and_empty_disks(spark):
+    rows = [(name, _ts(60 * k), float(value)) for name, values in
+            {"flat": [5, 5, 5], "falling": [30, 20, 10], "empty": [4, 0, 0], "growing": [1, 2, 3]}.items() for k, value in enumerate(values)]
+    samples = spark.createDataFrame(rows + [("single", _ts(0), 1.0)], "instance string, ts timestamp, value double").select(
+        F.lit("node").alias("job"), "instance", F.create_map(F.lit("mount"), F.lit("/")).alias("labels"), "ts", "value")
+    got = {r["instance"]: r for r in M.depletion_forecast(samples).collect()}
+    assert got.keys() == {"flat", "falling", "empty", "growing"}
+    assert got["flat"]["bytes_per_day"] == 0 and got["flat"]["days_left"] is None and got["growing"]["days_left"] is None
+    assert got["falling"]["days_left"] == pytest.approx(1 / 24) and got["empty"]["days_left"] == 0

@@ -319,12 +319,30 @@ def test_whole_names_are_replaced_wherever_they_recur(spark):
     assert re.fullmatch(r"Mr\. (?!J)\w+\. O'(?!Brien)(\w+)\. O'\1, I think", got[6])
 
 
+def test_surrogates_keep_their_type(spark):
+    """All personal data here is made up for the test."""
+    texts = ["+1 (212) 555-0101", "+49 (30) 5550-1234", "4111 1111 1111 1111", "Mr Παπαδόπουλος", "Mr 王", "Mrs აკაკი", "GB82 WEST 1234 5698 7654 32",
+             "219-09-9999", "12 Oak Hill Road", "Lindenstraße 7b", "Dr. John Smith met Mary Jones. Smith left", "In 2019 Road works began, 555-12 of 40"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = [r["text"] for r in surrogates.replace_personal_data(docs, b"key").orderBy("doc_id").collect()]
+    assert all(a != b for a, b in zip(got[:-1], texts)) and got[-1] == texts[-1]
+    shapes = [r"\+1 \(\d{3}\) \d{3}-\d{4}", r"\+49 \(\d\d\) \d{4}-\d{4}", r"4\d{3}( \d{4}){3}", "Mr [Ͱ-Ͽἀ-῿]+", "Mr [㐀-鿿]+", "Mrs [Ⴀ-ჿ]+",
+              r"GB\d\d [A-Z]{4}( \d{4}){3} \d\d", r"\d{3}-\d\d-\d{4}", r"\d+ [A-Z][a-z]+ Road", r"[A-Z][a-z]+straße \d+b",
+              r"Dr\. (?!John)\w+ (?!Smith)(\w+) met (?!Mary)\w+ (?!Jones)\w+\. \1 left"]
+    assert [t for shape, t in zip(shapes, got) if not re.fullmatch(shape, t)] == []
+    card = [int(d) for d in got[2] if d.isdigit()]
+    assert sum(sum(divmod(2 * d, 10)) if i % 2 == 0 else d for i, d in enumerate(card)) % 10 == 0
+    iban = got[6].replace(" ", "")
+    assert int("".join(str(int(c, 36)) for c in iban[4:] + iban[:4])) % 97 == 1
+
+
 def test_surrogates_suffice_for_many_names(spark):
     """60,000 invented Cyrillic names, more than up to four of 15 given names in a row can tell apart."""
     letters = F.translate(F.format_string("%05d", "id"), string.digits, "абвгдежзик")
     names = spark.range(60_000).select(F.lit("woman").alias("kind"), F.concat(F.lit("Ю"), letters).alias("entity"))
     got = surrogates.assign_surrogates(names, b"key", most_turns=12)
     assert got.agg(F.count("*"), F.countDistinct("entity"), F.countDistinct("surrogate")).first() == (60_000,) * 3
+    assert got.agg(F.max(F.length("surrogate"))).first()[0] <= 16
 
 
 def test_empty_tables(spark, docs):

@@ -26,6 +26,8 @@ def _tables() -> tuple[np.ndarray, np.ndarray]:
 
 
 BYTE_VALUES, BYTE_VALUES_LOWER = _tables()
+#: Bytes of text hashed at once; only a longer word takes more.
+HASHED_BYTES = (1 << 18) - 1
 IS_WORD = np.ones(256, dtype=bool)
 IS_WORD[list(SPACES)] = False
 _POWERS = np.ones(1, dtype=np.uint64)
@@ -73,10 +75,17 @@ class Words:
         """One 64-bit Rabin-Karp hash per word; ``lower`` folds A-Z to a-z first."""
         if not len(self.starts):
             return np.zeros(0, dtype=np.uint64)
-        powers, inverse = _powers(len(self.data) + 1)
-        sums = np.zeros(len(self.data) + 1, dtype=np.uint64)
-        np.cumsum((BYTE_VALUES_LOWER if lower else BYTE_VALUES)[self.data] * powers[:-1], out=sums[1:])
-        return mix64((sums[self.ends] - sums[self.starts]) * inverse[self.starts])
+        values, out, low = BYTE_VALUES_LOWER if lower else BYTE_VALUES, np.empty(len(self.starts), dtype=np.uint64), 0
+        while low < len(out):  # a stretch of words at a time, as sums over bytes take many times the size of the text
+            begin = self.starts[low]
+            high = max(low + 1, int(np.searchsorted(self.ends, begin + HASHED_BYTES, side="right")))
+            starts, ends = self.starts[low:high] - begin, self.ends[low:high] - begin
+            powers, inverse = _powers(int(ends[-1]) + 1)
+            sums = np.zeros(len(powers), dtype=np.uint64)
+            np.cumsum(values[self.data[begin:begin + ends[-1]]] * powers[:-1], out=sums[1:])
+            out[low:high] = (sums[ends] - sums[starts]) * inverse[starts]
+            low = high
+        return mix64(out)
 
 
 def split_words(column: pa.Array, is_word: np.ndarray = IS_WORD) -> Words:

@@ -59,6 +59,16 @@ def test_words_match_their_definition(texts):
     assert len(set(found.hashes().tolist())) == len(set(plain))
 
 
+def test_words_hash_alike_wherever_they_stand():
+    """Among them one word longer than what is hashed at once."""
+    long = "ab" * words.HASHED_BYTES
+    text = ["one two", f"{long} two " + "filler " * 60_000 + f"one {long}", None, "two one"]
+    split = words.split_words(pa.array(text))
+    hashes, first = split.hashes(), split.first
+    assert len({hashes[0], hashes[first[1] - 1], hashes[2]}) == 3
+    assert hashes[0] == hashes[first[2] - 2] == hashes[-1] and hashes[1] == hashes[3] == hashes[-2] and hashes[2] == hashes[first[2] - 1]
+
+
 def test_repeated_passages_equal_brute_force(docs, texts):
     window, first, want = 13, {}, {}
     split = {i: WORD.findall(t or "") for i, t in texts}

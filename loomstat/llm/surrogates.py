@@ -61,19 +61,22 @@ OTHER = r"[\w.+-]+@[\w-]|(?:\d{1,3}\.){3}\d|[0-9a-fA-F]{40}(?![0-9a-fA-F])|\d{4}
 UNTITLED = rf"(?:{{}})(?: [A-Z]\.)?(?: {PARTICLE}*{CAPITALISED}){{{{1,2}}}}"
 STREET = "Street|St|Avenue|Ave|Road|Rd|Lane|Ln|Drive|Dr|Boulevard|Blvd|Court|Ct|Square"
 PATTERN = re.compile("|".join((
-    r"(?P<email>[\w.+-]+@[\w-]+(?:\.[\w-]+)+)",
+    r"(?P<email>[\w.+-]++@[\w-]+(?:\.[\w-]+)+)",
     r"(?P<ip>(?<![\w.])(?:\d{1,3}\.){3}\d{1,3}(?![\w.]*\w))",
     # numbers under +1 have ten more digits; others have two or three groups after the area code
     r"(?P<phone>\+1[ -]?(?:\(\d{3}\)|\d{3})[ -]?\d{3}[ -]?\d{4}(?!\d)"
     rf"|\+\d{{1,3}}[ -]?\(?\d{{2,4}}\)?(?:[ -]?\d{{2,4}}(?!\.\d)){{2}}(?:[ -]?(?!{OTHER})\d{{2,4}}(?!\.\d))?(?!\d))",
-    r"(?P<iban>(?<!\w)[A-Z]{2}\d{2} ?[A-Z0-9]{4}(?: ?(?=[A-Z]{0,3}\d)[A-Z0-9]{4}){2,6}(?: ?\d[A-Z0-9]{0,2})?(?!\w))",
-    r"(?P<ssn>(?<![\w-])(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}(?![\w-]))",
-    rf"(?P<street>(?<![\w.,])\d{{1,5}}[A-Za-z]?(?: [A-Z][a-z]+){{1,3}} (?:{STREET})(?!\w)"
-    r"|(?<!\w)[A-ZÄÖÜ][a-zäöüß]+(?:straße|strasse|weg|platz|gasse|allee) \d{1,4}[a-z]?(?!\w))",
     r"(?P<card>(?<![\w.])\d{4}(?:[ -]?\d{4}){3}(?!\w))",
     r"(?P<secret>(?<![0-9a-fA-F])[0-9a-fA-F]{40}(?![0-9a-fA-F]))",
-    rf"(?<=\b)(?:(?:{TITLES['m']})\.? (?P<man>{NAME})|(?:{TITLES['f']})\.? (?P<woman>{NAME}))",
-    r"(?<!\w)(?=[A-Z]\w+ )(?:" + "|".join(f"(?P<untitled_{kind}>{UNTITLED.format(names.replace(' ', '|'))})" for kind, names in GIVEN.items()) + ")",
+    # all others begin where a word does, which is asked once
+    r"(?<!\w)(?:" + "|".join((
+        r"(?P<iban>[A-Z]{2}\d{2} ?[A-Z0-9]{4}(?: ?(?=[A-Z]{0,3}\d)[A-Z0-9]{4}){2,6}(?: ?\d[A-Z0-9]{0,2})?(?!\w))",
+        r"(?P<ssn>(?<![\w-])(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}(?![\w-]))",
+        rf"(?P<street>(?<![\w.,])\d{{1,5}}[A-Za-z]?(?: [A-Z][a-z]+){{1,3}} (?:{STREET})(?!\w)"
+        r"|[A-ZÄÖÜ][a-zäöüß]+(?:straße|strasse|weg|platz|gasse|allee) \d{1,4}[a-z]?(?!\w))",
+        rf"(?:(?:{TITLES['m']})\.? (?P<man>{NAME})|(?:{TITLES['f']})\.? (?P<woman>{NAME}))",
+        r"(?=[A-Z]\w+ )(?:" + "|".join(f"(?P<untitled_{kind}>{UNTITLED.format(names.replace(' ', '|'))})" for kind, names in GIVEN.items()) + ")",
+    )) + ")",
 )))
 #: The O of O'Brien stays.
 PART = re.compile(rf"(?<![^\W\d_])(?!\w['’]){CAPITALISED}")

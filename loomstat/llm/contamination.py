@@ -29,6 +29,8 @@ BLOCK_ITEMS = 8
 GRAM = 3
 #: Least number of words between the starts of passages.
 LEAST_STEP = 16
+#: Bytes of text searched at once; postings of their words take many times as much.
+SEARCHED_BYTES = 1 << 20
 
 
 def _grams(words: np.ndarray) -> np.ndarray:
@@ -202,7 +204,7 @@ def _search(terms: np.ndarray, indexes: list[ItemIndex], threshold: float, overl
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for low, high in text_slices(batch.column("text")):
+            for low, high in text_slices(batch.column("text"), SEARCHED_BYTES):
                 best: dict[tuple[int, int], tuple] = {}
                 for row, item, *rest in find(batch.column("text").slice(low, high - low)):
                     best[row, item] = max(best.get((row, item), (0.0,)), tuple(rest))

@@ -61,9 +61,17 @@ def _cut(size: int):
 
 def _frequencies(bucket: Bucket) -> tuple[np.ndarray, np.ndarray]:
     """Windows that several documents hold, with the number of these documents."""
-    _, back, counts = np.unique(bucket.prints, return_inverse=True, return_counts=True)
-    found = np.flatnonzero(counts[back] > 1)
-    return found, counts[back][found]
+    prints = bucket.prints
+    order = np.argsort(prints)
+    prints = prints[order]
+    edges = np.flatnonzero(np.concatenate(([True], prints[1:] != prints[:-1], [True])))
+    del prints
+    counts = np.diff(edges).astype(np.int32)
+    held = np.empty(len(order), dtype=np.int32)
+    held[order] = np.repeat(counts, counts)
+    del order
+    found = np.flatnonzero(held > 1)
+    return found, held[found]
 
 
 def _documents(percent: int):

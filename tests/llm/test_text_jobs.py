@@ -8,6 +8,7 @@ import os
 import random
 import re
 import string
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -16,7 +17,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from loomstat.llm import contamination, mixing, near_duplicates, quality, repeated_passages, surrogates, token_files, toxicity, words
+from loomstat.llm import contamination, exchange, mixing, near_duplicates, quality, repeated_passages, surrogates, token_files, toxicity, words
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 DOCS = "doc_id long, text string, lang string, source string, size string, _key string, n string"
@@ -364,3 +365,20 @@ def test_empty_tables(spark, docs):
                 mixing.mixed_documents(none), contamination.benchmark_matches(docs, items), toxicity.toxic_documents(none, labels, F.lit(True)),
                 quality.scored_documents(none, labels), surrogates.replace_personal_data(none, b"key")):
         assert out.count() == 0
+
+
+def test_judging_a_bucket_takes_few_bytes_a_window():
+    rng, n, rows = np.random.default_rng(3), 1 << 14, []
+    for chunk in range(16):
+        hashes = rng.integers(0, 1 << 17, n, dtype=np.uint64)
+        rows.append({"bucket": 1, "chunk": chunk, "kind": 0, "n": n, "positions": exchange.pack_deltas(np.arange(n)), "ranks": exchange.pack_deltas(np.zeros(n, np.int64)),
+                     "prints": exchange.to_planes(hashes, 5), "extra": b""})
+    table = pa.Table.from_pylist(rows)
+    tracemalloc.start()
+    try:
+        judged = exchange._judge(near_duplicates._frequencies)(table)
+        _, most = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert sum(judged.column("n").to_pylist()) > 8 * n
+    assert most < 60 * 16 * n, most / (16 * n)

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loomstat.functions.timeutil import MICROS
+from loomstat.operators.partitioning import deal
 
 DAY_SECONDS = 86_400
 
@@ -35,6 +36,12 @@ def _chunk(ts: str, chunk_seconds: int) -> Column:
     return F.floor(F.unix_micros(F.col(ts)) / F.lit(chunk_seconds * MICROS)).cast("bigint")
 
 
+def in_chunks(df: DataFrame, keys: Sequence[str], ts: str, rows: int, chunk_seconds: int = DAY_SECONDS) -> DataFrame:
+    """``df``, of about ``rows`` rows, with its time chunk ``_chunk`` and dealt by series and chunk,
+    as :func:`condition_runs` needs it.  Rows count four times, as a task groups and sorts each of them in several steps."""
+    return deal(df.withColumn("_chunk", _chunk(ts, chunk_seconds)), 4 * rows, *keys, "_chunk")
+
+
 def with_neighbors(df: DataFrame, keys: Sequence[str], ts: str, cols: Sequence[str] = (),
                    chunk_seconds: int = DAY_SECONDS) -> DataFrame:
     """Add ``prev_<c>`` and ``next_<c>`` for ``ts`` and each of ``cols``: the
@@ -79,7 +86,8 @@ def condition_runs(df: DataFrame, keys: Sequence[str], ts: str, cond: str, hold_
       ``end``; else null.
 
     ``hold_seconds`` and ``end`` may also name columns of ``df`` (constant
-    within a series), so several rules can be evaluated in one pass.
+    within a series), so several rules can be evaluated in one pass.  Rows
+    from :func:`in_chunks` keep their chunks and are not dealt out again.
 
     Run starts are carried across chunk edges through the chunk summary, so
     a long run spanning many chunks needs no per-series task.
@@ -88,8 +96,8 @@ def condition_runs(df: DataFrame, keys: Sequence[str], ts: str, cond: str, hold_
     us = lambda c: F.unix_micros(F.col(c))
     w = Window.partitionBy(*keys, "_chunk").orderBy(ts)
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    d = (df.withColumn("_chunk", _chunk(ts, chunk_seconds))
-         .withColumn("_m", F.coalesce(F.col(cond), F.lit(False))))
+    d = df if "_chunk" in df.columns else df.withColumn("_chunk", _chunk(ts, chunk_seconds))
+    d = d.withColumn("_m", F.coalesce(F.col(cond), F.lit(False)))
     d = d.select("*", F.lag(ts).over(w).alias("_pts"), F.lag("_m").over(w).alias("_pm"),
                  F.lead(ts).over(w).alias("_nts"))
     inner = F.col("_pts").isNotNull()

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from compare import assert_same
 from loomstat.operators import metrics as M
+from loomstat.operators import partitioning
 from loomstat.operators.series import condition_runs, incidents, with_neighbors
 from loomstat.plans import monitoring as P
 
@@ -308,3 +310,29 @@ def test_forecast_of_flat_falling_and_empty_disks(spark):
     assert got.keys() == {"flat", "falling", "empty", "growing"}
     assert got["flat"]["bytes_per_day"] == 0 and got["flat"]["days_left"] is None and got["growing"]["days_left"] is None
     assert got["falling"]["days_left"] == pytest.approx(1 / 24) and got["empty"]["days_left"] == 0
+
+
+def _dealt_out(df) -> set[int]:
+    """Partitions that rows are dealt over by number."""
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return {int(n) for n in re.findall(r"hashpartitioning\([^\n]*, (\d+)\), REPARTITION_BY_NUM", plan)}
+
+
+@pytest.fixture
+def many_samples(spark, tmp_path, monkeypatch) -> str:
+    """Six hundred samples of a made-up host, down for the first half, where a task gets ten rows."""
+    monkeypatch.setattr(partitioning, "TASK_ROWS", 10)
+    (spark.range(600).selectExpr("'up' AS metric", "'services' AS job", "'a:1' AS instance", "map('k', 'v') AS labels",
+                                 "timestamp_seconds(1749000000 + id * 15) AS ts", "CAST(id >= 300 AS double) AS value",
+                                 "timestamp_seconds(1749000000 + id * 15) AS ingested_at")
+     .write.parquet(f"{tmp_path}/metric_samples.parquet"))
+    (spark.range(1).selectExpr("1 AS rule_id", "'Down' AS alert_name", "'up' AS metric", "map('job', 'services') AS matchers", "'<' AS op",
+                               "1.0D AS threshold", "300 AS hold_s", "true AS enabled").write.parquet(f"{tmp_path}/alert_rules.parquet"))
+    return str(tmp_path)
+
+
+def test_tasks_of_rule_evaluation_are_sized_by_rows(spark, many_samples):
+    episodes = P.rule_episodes(spark, many_samples)
+    assert _dealt_out(episodes) == {240}
+    (row,) = episodes.selectExpr("unix_seconds(fired_at) - unix_seconds(active_at)", "unix_seconds(resolved_at) - unix_seconds(active_at)").collect()
+    assert tuple(row) == (300, 4500)

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loomstat.functions.timeutil import MICROS, floor_time, seconds_between, utc_date
+from loomstat.operators.partitioning import deal
 from loomstat.operators.series import condition_runs, series_key, with_neighbors
 
 SAMPLE_COLUMNS = ("metric", "job", "instance", "labels", "ts", "value", "ingested_at")
@@ -65,7 +66,7 @@ def dedup_samples(samples: DataFrame, latest: bool = False) -> DataFrame:
     """One row per series and ts: the row that arrived first (or last, with
     ``latest``); among rows sharing that arrival, the smallest value, NaN
     after numbers.  Labels are those stored in the chosen row."""
-    keyed = with_series(samples)
+    keyed = deal(with_series(samples), samples.count(), "metric", "job", "instance", "_lk", "ts")
     arrival = F.col("ingested_at")
     if latest:
         arrival = F.lit(0) - F.unix_micros(arrival)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from loomstat.functions.timeutil import MICROS, utc_date
 from loomstat.operators import metrics as M
+from loomstat.operators.partitioning import deal
 from loomstat.session import run_dir, saved
 
 
@@ -24,8 +25,9 @@ def store_rows(samples: DataFrame) -> DataFrame:
 def write_store(samples: DataFrame, path: str, keyed: bool = False) -> str:
     """Write ``samples`` as a store partitioned by UTC day; returns ``path``.
     A keyed store holds one row per series and ts, the latest arrival winning."""
-    rows = M.dedup_samples(samples, latest=True) if keyed else samples
-    store_rows(rows).write.mode("overwrite").partitionBy("day").parquet(path)
+    rows = store_rows(M.dedup_samples(samples, latest=True) if keyed else samples)
+    # Spark sorts what a task writes by day, so a task gets some hours of samples rather than a part of a file
+    deal(rows.withColumn("_hour", F.date_trunc("hour", "ts")), samples.count(), "_hour", "instance").drop("_hour").write.mode("overwrite").partitionBy("day").parquet(path)
     return path
 
 

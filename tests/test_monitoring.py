@@ -336,3 +336,9 @@ def test_tasks_of_rule_evaluation_are_sized_by_rows(spark, many_samples):
     assert _dealt_out(episodes) == {240}
     (row,) = episodes.selectExpr("unix_seconds(fired_at) - unix_seconds(active_at)", "unix_seconds(resolved_at) - unix_seconds(active_at)").collect()
     assert tuple(row) == (300, 4500)
+
+
+def test_tasks_that_remove_repeated_samples_are_sized_by_rows(spark, many_samples):
+    kept = P.first_arrivals(spark, many_samples)
+    assert _dealt_out(kept) == {60}
+    assert kept.count() == 600

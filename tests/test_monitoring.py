@@ -342,3 +342,10 @@ def test_tasks_that_remove_repeated_samples_are_sized_by_rows(spark, many_sample
     kept = P.first_arrivals(spark, many_samples)
     assert _dealt_out(kept) == {60}
     assert kept.count() == 600
+
+
+@pytest.mark.parametrize("job", [P.host_incidents])
+def test_jobs_on_rule_episodes_have_tasks_sized_by_rows(spark, many_samples, job):
+    found = job(spark, many_samples)
+    assert 240 in _dealt_out(found)
+    assert found.count() == 1

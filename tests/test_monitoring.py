@@ -344,7 +344,7 @@ def test_tasks_that_remove_repeated_samples_are_sized_by_rows(spark, many_sample
     assert kept.count() == 600
 
 
-@pytest.mark.parametrize("job", [P.host_incidents])
+@pytest.mark.parametrize("job", [P.host_incidents, P.rule_states_now])
 def test_jobs_on_rule_episodes_have_tasks_sized_by_rows(spark, many_samples, job):
     found = job(spark, many_samples)
     assert 240 in _dealt_out(found)

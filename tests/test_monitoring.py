@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from compare import assert_same
 from loomstat.operators import metrics as M
 from loomstat.operators import partitioning
-from loomstat.operators.series import condition_runs, incidents, with_neighbors
+from loomstat.operators.series import condition_runs, in_chunks, incidents, with_neighbors
 from loomstat.plans import monitoring as P
 
 CASES = [
@@ -333,7 +333,7 @@ def many_samples(spark, tmp_path, monkeypatch) -> str:
 
 def test_tasks_of_rule_evaluation_are_sized_by_rows(spark, many_samples):
     episodes = P.rule_episodes(spark, many_samples)
-    assert _dealt_out(episodes) == {240}
+    assert _dealt_out(episodes) == {200}
     (row,) = episodes.selectExpr("unix_seconds(fired_at) - unix_seconds(active_at)", "unix_seconds(resolved_at) - unix_seconds(active_at)").collect()
     assert tuple(row) == (300, 4500)
 
@@ -347,5 +347,16 @@ def test_tasks_that_remove_repeated_samples_are_sized_by_rows(spark, many_sample
 @pytest.mark.parametrize("job", [P.host_incidents, P.rule_states_now])
 def test_jobs_on_rule_episodes_have_tasks_sized_by_rows(spark, many_samples, job):
     found = job(spark, many_samples)
-    assert 240 in _dealt_out(found)
+    assert 200 in _dealt_out(found)
     assert found.count() == 1
+
+
+def test_chunks_are_dealt_by_rows_up_to_what_is_written_unsorted(spark, monkeypatch):
+    monkeypatch.setattr(partitioning, "TASK_ROWS", 10)
+    rows = spark.range(10).selectExpr("id", "timestamp_seconds(id) AS ts")
+    assert [_dealt_out(in_chunks(rows, ["id"], "ts", n)) for n in (300, 500, 501, 100_000)] == [{120}, {200}, {200}, {200}]
+
+
+@pytest.mark.parametrize("job", [P.host_incidents])
+def test_no_task_sorts_the_samples_it_sends_out(spark, many_samples, job):
+    assert max(_dealt_out(job(spark, many_samples))) <= 200

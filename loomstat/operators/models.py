@@ -14,7 +14,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import nullcontext
 from dataclasses import dataclass, field
+from threading import BoundedSemaphore
 
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
@@ -29,6 +31,10 @@ from loomstat.operators import sampling
 from loomstat.session import saved
 
 ROWS_PER_PARTITION = 20_000
+#: Every partition sends the statistics of all tree nodes at each level, so large tables get larger partitions, not ever more.
+FULL_PARTITIONS, MOST_ROWS_PER_PARTITION = 24, 150_000
+#: A tree or forest keeps about a kilobyte a row in memory while it is fitted; beyond so many rows, further ones wait.
+TREE_ROWS_AT_ONCE = 8_000_000
 
 
 @dataclass(frozen=True)
@@ -51,13 +57,16 @@ PRESET_BY_NAME = {p.name: p for p in PRESETS}
 
 
 def estimator(preset: Preset, seed: int = 0):
-    """The MLlib estimator of a preset, reading the prepared columns."""
+    """The MLlib estimator of a preset, reading the prepared columns.
+
+    Trees remember each row's node, so that a row does not walk down from the root at every level.
+    """
     if preset.family == "tree":
         return DecisionTreeClassifier(featuresCol="indexed_features", labelCol="indexed_label",
-                                      seed=seed, **preset.params)
+                                      cacheNodeIds=True, seed=seed, **preset.params)
     if preset.family == "forest":
         return RandomForestClassifier(featuresCol="indexed_features", labelCol="indexed_label",
-                                      seed=seed, **preset.params)
+                                      cacheNodeIds=True, seed=seed, **preset.params)
     if preset.family == "svm":
         return LinearSVC(featuresCol="features", labelCol="label_value", **preset.params)
     raise ValueError(f"unknown family {preset.family!r}")
@@ -75,6 +84,7 @@ class Prepared:
     key: str
     label: str
     partitions: int
+    rows: int
 
     @property
     def labels(self) -> list[str]:
@@ -112,6 +122,11 @@ class Prepared:
             self._training = None
 
 
+def _partitions(rows: int) -> int:
+    """How many partitions ``rows`` training rows get; it follows from the rows alone, as bootstrap samples depend on it."""
+    return max(1, min(FULL_PARTITIONS, -(-rows // ROWS_PER_PARTITION)), -(-rows // MOST_ROWS_PER_PARTITION))
+
+
 def prepare(rows: DataFrame, key: str, feature_cols: Sequence[str] = feat.FEATURES,
             label: str = "clase", seed: int = 0, partitions: int | None = None) -> Prepared:
     """Fit codes on ``rows``, balance classes 0 and 1, split 80/20 by key hash
@@ -120,7 +135,9 @@ def prepare(rows: DataFrame, key: str, feature_cols: Sequence[str] = feat.FEATUR
 
     ``rows`` should already be complete (no nulls or NaN).  Codes, label
     codes and slot categories are fitted on all of ``rows``, before
-    balancing, so every split side is coded the same way.
+    balancing, so every split side is coded the same way.  Only the balanced
+    classes get a code: with a third one, trees treat every slot as unordered,
+    which takes them several times as long.
     """
     base = rows.select(key, label, *feature_cols).persist(StorageLevel.MEMORY_AND_DISK)
     # one aggregation codes the features and the class together
@@ -128,12 +145,14 @@ def prepare(rows: DataFrame, key: str, feature_cols: Sequence[str] = feat.FEATUR
     codes = feat.CategoryCodes(both.input_cols[:-1], both.output_cols[:-1], both.labels[:-1],
                                PipelineModel(stages=both.model.stages[:-1]))
     feat.check_codable(codes)
-    label_model = StringIndexerModel.from_labels(both.labels[-1], inputCol=label, outputCol="indexed_label")
     hot, _ = feat.one_hot(codes.transform(base), codes)
     vectors = feat.assembler(codes).transform(hot)
     slot_model = VectorIndexer(inputCol="features", outputCol="indexed_features", maxCategories=4).fit(vectors)
     balanced = sampling.undersample(base, label, key, (0, 1), seed)
-    wanted = max(1, -(-balanced.count() // ROWS_PER_PARTITION))
+    sizes = {r["value"]: r["count"] for r in balanced.groupBy(F.col(label).cast("string").alias("value")).count().collect()}
+    label_model = StringIndexerModel.from_labels([v for v in both.labels[-1] if v in sizes], inputCol=label, outputCol="indexed_label")
+    n = sum(sizes.values())
+    wanted = _partitions(n)
     balanced = balanced.repartition(wanted, key)
     sided = balanced.withColumn("side", sampling.split_side(key, (0.8, 0.2), seed))
     hot, encoder = feat.one_hot(codes.transform(sided), codes)
@@ -142,7 +161,7 @@ def prepare(rows: DataFrame, key: str, feature_cols: Sequence[str] = feat.FEATUR
                        F.col(label).cast("double").alias("label_value"))
     data = saved(data, "training-split")
     base.unpersist()
-    return Prepared(data, codes, encoder, slot_model, label_model, key, label, partitions or wanted)
+    return Prepared(data, codes, encoder, slot_model, label_model, key, label, partitions or wanted, n)
 
 
 def fit_preset(prep: Prepared, preset: Preset, seed: int = 0):
@@ -154,16 +173,23 @@ def fit_presets(prep: Prepared, presets: Sequence[Preset], seed: int = 0) -> dic
     training = prep.training()
     try:
         training.count()
-        return _fit_all(training, presets, seed)
+        return _fit_all(training, prep.rows, presets, seed)
     finally:
         prep.release()
 
 
-def _fit_all(rows: DataFrame, presets: Sequence[Preset], seed: int) -> dict[str, object]:
+def _fit_all(rows: DataFrame, n: int, presets: Sequence[Preset], seed: int) -> dict[str, object]:
     """The fits are independent Spark jobs submitted from driver threads, so a
-    small solver job does not leave the rest of the cluster idle."""
+    small solver job does not leave the rest of the cluster idle.  ``rows`` are
+    at most ``n``; trees and forests on very many wait for each other."""
+    memory = BoundedSemaphore(max(1, TREE_ROWS_AT_ONCE // max(1, n)))
+
+    def fit(preset: Preset):
+        with nullcontext() if preset.family == "svm" else memory:
+            return estimator(preset, seed).fit(rows)
+
     with ThreadPoolExecutor(max_workers=max(1, len(presets))) as pool:
-        futures = {p.name: pool.submit(estimator(p, seed).fit, rows) for p in presets}
+        futures = {p.name: pool.submit(fit, p) for p in presets}
         return {name: f.result() for name, f in futures.items()}
 
 
@@ -188,7 +214,7 @@ def cross_validated_errors(prep: Prepared, presets: Sequence[Preset], folds: int
     errors: dict[str, list[float]] = {p.name: [] for p in presets}
     try:
         for k in range(folds):
-            models = _fit_all(training.where(fold != k), presets, seed)
+            models = _fit_all(training.where(fold != k), prep.rows, presets, seed)
             for name, accuracy in accuracies(prep, models, training.where(fold == k)).items():
                 errors[name].append(1.0 - accuracy)
     finally:

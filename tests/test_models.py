@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import assert_same
-from loomstat.operators import features
+from loomstat.operators import features, models
 from loomstat.plans import labelled as L
 from loomstat.plans import modeling
 
@@ -38,6 +38,22 @@ def test_prepared_split_keeps_the_kinds_of_its_slots(spark, sf01):
     assert "nominal" in str(training.schema["indexed_features"].metadata) or "binary" in str(training.schema["indexed_features"].metadata)
 
 
+def test_trees_learn_the_two_balanced_classes_only(spark, monkeypatch):
+    """Made-up rows whose most frequent class is neither of the two; trees and forests are fitted one at a time."""
+    monkeypatch.setattr(models, "TREE_ROWS_AT_ONCE", 1)
+    rows = spark.range(900).selectExpr("id AS k", "CAST(id % 3 AS string) AS a", "CAST(id % 2 AS string) AS b",
+                                       "CASE WHEN id % 3 < 2 AND id < 600 THEN CAST(id % 3 AS int) ELSE 2 END AS c")
+    prep = models.prepare(rows, "k", ["a", "b"], "c")
+    assert prep.labels == ["0", "1"] and prep.data.schema["indexed_label"].metadata["ml_attr"]["vals"] == ["0", "1"]
+    fitted = models.fit_presets(prep, models.PRESETS)
+    assert fitted["tree_1"].numClasses == fitted["forest_2"].numClasses == 2
+    assert set(models.accuracies(prep, fitted, prep.side("test")).values()) == {1.0}
+
+
+def test_large_training_sides_get_larger_partitions():
+    assert [models._partitions(n) for n in (0, 20_001, 480_000, 3_600_000, 7_200_000)] == [1, 2, 24, 24, 48]
+
+
 def test_confusion_counts_sum_to_the_test_rows(spark, sf01):
     before = _cached(spark)
     counts = modeling.preset_confusion(spark, sf01).collect()

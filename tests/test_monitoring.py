@@ -172,6 +172,29 @@ def test_exposition_lines(spark):
     assert bad == {7, 8, 9, 10, 11}
 
 
+def test_odd_exposition_lines(spark):
+    # made-up scrape bodies for the test
+    body = "\n".join([
+        'a{p="C:\\\\new $1 \\"x\\"",q=""} 1', "b 1\r\r", "c 1 -5", "d 1 99999999999999999999", 'e{a="1",b="2",a="1"} 1',
+        'f{ a = "}{ 7" , } .5 0', "g{} +Inf\t7 ", " h 1", "\r", "#i 1", 'j{a="\\t"} 1', "k 1e999"])
+    df = spark.createDataFrame([(1, None, "i", dt.datetime(2025, 6, 3), body)],
+                               "scrape_id bigint, job string, instance string, started_at timestamp, body string")
+    from loomstat.sources import exposition as E
+    ok = {r.line_no: (r.metric, r.labels, r.value) for r in E.ingest_samples(df).collect()}
+    inf = float("inf")
+    assert ok == {1: ("a", {"p": 'C:\\new $1 "x"', "q": ""}, 1.0), 2: ("b", {}, 1.0), 3: ("c", {}, 1.0), 6: ("f", {"a": "}{ 7"}, 0.5),
+                  7: ("g", {}, inf), 12: ("k", {}, inf)}
+    assert {r.line_no: r.reason for r in E.parse_errors(df).collect()} == {
+        4: "duplicate label name", 5: "duplicate label name", 8: "bad metric name", 11: "bad label block"}
+
+
+def test_each_body_line_is_matched_once(spark):
+    from loomstat.sources import exposition as E
+    df = spark.createDataFrame([], "scrape_id bigint, job string, instance string, started_at timestamp, body string")
+    for rows in (E.ingest_samples(df), E.parse_errors(df).drop("reason")):
+        assert rows._jdf.queryExecution().optimizedPlan().toString().count(E.SAMPLE_LINE) == 1
+
+
 def test_health_alerting_matches_sql(spark, sf01, duck01):
     assert_same(P.services_health_alerts(spark, sf01), duck01, P.HEALTH_ALERTING_SQL)
 

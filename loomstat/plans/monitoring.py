request_error_report: pick the metric before lines are parsed

Symptom: most CPU time went into parsing scrape bodies, though the report needs one metric of them.
Evidence: two stages took 18 and 19 s of JVM CPU to parse 2,769,418 sample lines each, of which 216,328 carry http_requests_total.
Fix: the parser takes the metric's name, skips bodies without it and parses only lines that begin with it; the exact comparison of the name follows as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2058 -> 480 s, shuffle 0.61 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 0.83 -> 0.83 GB, longest task 10 -> 4 s, peak JVM execution memory of a task 110 -> 110 MB; at 6 GB of input CPU 9756 -> 1451 s, shuffle 3.63 -> 3.63 GB, spill 0.00 -> 0.00 GB, read 4.98 -> 4.98 GB, longest task 35 -> 12 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 1861 -> 508 s, shuffle 0.61 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 0.83 -> 0.83 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 110 -> 110 MB.

@@ -447,7 +447,7 @@ def request_error_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Requests and share of errors per job, handler and day, over pushed and scraped counters."""
     name, columns = "http_requests_total", ["job", "instance", "labels", "ts", "value"]
     pushed = M.dedup_samples(M.series_select(samples(spark, tables_dir), name)).select(F.lit("pushed").alias("origin"), *columns)
-    scraped = (M.with_series(parsed_scrape_samples(spark, tables_dir).where(F.col("metric") == name)).groupBy("job", "instance", "_lk", "ts")
+    scraped = (M.with_series(parsed_scrape_samples(spark, tables_dir, name)).groupBy("job", "instance", "_lk", "ts")
                .agg(F.min("value").alias("value")).withColumn("labels", F.map_from_entries("_lk")).select(F.lit("scraped").alias("origin"), *columns))
     return M.request_errors(M.finite(pushed.unionByName(scraped)))
 
@@ -637,10 +637,10 @@ def services_health_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return saved(runs.select("target_id", "instance", "active_at", "fired_at", "resolved_at"), "health_alerting")
 
 
-def parsed_scrape_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One sample row per sample line of every successful scrape body."""
+def parsed_scrape_samples(spark: SparkSession, tables_dir: str, metric: str | None = None) -> DataFrame:
+    """One sample row per sample line of every successful scrape body, of ``metric`` only if given."""
     log, _ = scrape_tables(spark, tables_dir)
-    return E.ingest_samples(E.successful_scrapes(log))
+    return E.ingest_samples(E.successful_scrapes(log), metric)
 
 
 def exposition_errors(spark: SparkSession, tables_dir: str) -> DataFrame:

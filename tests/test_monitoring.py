@@ -195,6 +195,18 @@ def test_each_body_line_is_matched_once(spark):
         assert rows._jdf.queryExecution().optimizedPlan().toString().count(E.SAMPLE_LINE) == 1
 
 
+def test_one_metric_is_picked_before_parsing(spark, sf001):
+    # made-up scrape bodies for the test
+    bodies = ['m 1\nm{a="1"} 2\r\nm_more 3\n m 4\n#m 5\nm\t6\nm7 7\nother{m="m"} 8\nm{a="1",a="1"} 9', "other 1", ""]
+    df = spark.createDataFrame([(i, None, "i", dt.datetime(2025, 6, 3), b) for i, b in enumerate(bodies)],
+                               "scrape_id bigint, job string, instance string, started_at timestamp, body string")
+    from loomstat.sources import exposition as E
+    rows = lambda found: sorted((r.scrape_id, r.line_no, r.value) for r in found.collect())
+    assert rows(E.ingest_samples(df, "m")) == rows(E.ingest_samples(df).where("metric = 'm'")) == [(0, 1, 1.0), (0, 2, 2.0), (0, 6, 6.0)]
+    plan = P.request_error_report(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert re.search(r"Filter .*Contains\(body#\d+, http_requests_total\)", plan)
+
+
 def test_health_alerting_matches_sql(spark, sf01, duck01):
     assert_same(P.services_health_alerts(spark, sf01), duck01, P.HEALTH_ALERTING_SQL)
 
